@@ -8,7 +8,7 @@ above every number, so NaN passes lower bounds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,12 +19,19 @@ ERRORS = "validation_errors"
 REASON = "validation_reason"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """A named condition; `condition` is TRUE or NULL for a good row."""
+    """A named condition; `build()` gives a column that is TRUE or NULL for a good row.
+
+    The condition is built on use, so rules can be declared before a session exists.
+    """
 
     name: str
-    condition: Column
+    build: Callable[[], Column]
+
+    @property
+    def condition(self) -> Column:
+        return self.build()
 
     def passed(self) -> Column:
         return F.coalesce(self.condition, F.lit(True))
@@ -34,25 +41,25 @@ class Rule:
 
 
 def at_least(name: str, column: str, minimum: float) -> Rule:
-    return Rule(name, F.col(column) >= F.lit(minimum))
+    return Rule(name, lambda: F.col(column) >= F.lit(minimum))
 
 
 def within(name: str, column: str, low: float, high: float) -> Rule:
-    return Rule(name, F.col(column).between(low, high))
+    return Rule(name, lambda: F.col(column).between(low, high))
 
 
 def precedes(name: str, start: str, end: str) -> Rule:
     """Start strictly before end; equal values fail."""
-    return Rule(name, F.col(start) < F.col(end))
+    return Rule(name, lambda: F.col(start) < F.col(end))
 
 
 def required(column: str, prefix: str = "required_") -> Rule:
-    return Rule(f"{prefix}{column}", F.col(column).isNotNull())
+    return Rule(f"{prefix}{column}", lambda: F.col(column).isNotNull())
 
 
 def unparsed(name: str, corrupt_column: str) -> Rule:
     """Fails when the source line did not parse (the corrupt-record column is set)."""
-    return Rule(name, F.col(corrupt_column).isNull())
+    return Rule(name, lambda: F.col(corrupt_column).isNull())
 
 
 def errors_column(rules: Sequence[Rule]) -> Column:
