@@ -75,5 +75,6 @@ def aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -
     return df.groupBy(*keys).agg(*partials).select(*keys, *[_final(m) for m in measures])
 
 
-def summarize(df: DataFrame, mart: Mart) -> DataFrame:
-    return aggregate(df, mart.keys, mart.measures)
+def summarize(df: DataFrame, mart: Mart, by: Sequence[str] = ()) -> DataFrame:
+    """The mart over `df`, with `by` columns prepended to its keys (for example the batch)."""
+    return aggregate(df, [*by, *mart.keys], mart.measures)

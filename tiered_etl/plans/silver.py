@@ -34,9 +34,9 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     return enrich(latest_versions(valid_rows(bronze)))
 
 
-def gold_from_silver(silver: DataFrame, name: str) -> DataFrame:
-    """One gold table computed from silver rows."""
-    return summarize(silver, gold_mart(name))
+def gold_from_silver(silver: DataFrame, name: str, by: tuple[str, ...] = (BATCH,)) -> DataFrame:
+    """One gold table computed from silver rows, per batch."""
+    return summarize(silver, gold_mart(name), by)
 
 
 def trip_duration_minutes_query(spark: SparkSession, root: str) -> DataFrame:

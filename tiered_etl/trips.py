@@ -109,24 +109,24 @@ def with_trip_measures(df: DataFrame) -> DataFrame:
     })
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
+def latest_versions(valid: DataFrame, batch: str = BATCH) -> DataFrame:
     """One row per batch and trip: latest dropoff, ties to the first row on the other columns."""
-    return keep_latest(valid, keys=[BATCH, TRIP_KEY], latest=[DROPOFF])
+    return keep_latest(valid, keys=[batch, TRIP_KEY], latest=[DROPOFF])
 
 
-def enrich(latest: DataFrame) -> DataFrame:
-    """Normalize categories and derive the five measures."""
-    return with_trip_measures(normalize_categories(latest)).select(*SILVER_COLUMNS)
+def enrich(latest: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Normalize categories and derive the five measures; `extra` columns are kept at the end."""
+    return with_trip_measures(normalize_categories(latest)).select(*SILVER_COLUMNS, *(extra or []))
 
 
-# The four gold tables, each computed per batch and route date.
+# The four gold tables; each is computed within one batch, keyed by route date and one dimension.
 GOLD_MARTS: list[Mart] = [
-    Mart("daily_vendor_revenue", [BATCH, "route_date", "vendor_id"],
+    Mart("daily_vendor_revenue", ["route_date", "vendor_id"],
          [sum_of("total_fare", "fare_amount"), sum_of("total_tip", "tip_amount"), count_rows("trip_count")]),
-    Mart("zone_distance_summary", [BATCH, "route_date", "pickup_zone"],
+    Mart("zone_distance_summary", ["route_date", "pickup_zone"],
          [mean_of("avg_distance", "trip_distance"), count_rows("trip_count")]),
-    Mart("pickup_hour_trends", [BATCH, "route_date", "pickup_hour"], [count_rows("trip_count")]),
-    Mart("payment_type_summary", [BATCH, "route_date", "payment_type"],
+    Mart("pickup_hour_trends", ["route_date", "pickup_hour"], [count_rows("trip_count")]),
+    Mart("payment_type_summary", ["route_date", "payment_type"],
          [sum_of("total_fare", "fare_amount"), count_rows("trip_count")]),
 ]
 GOLD_NAMES = [m.name for m in GOLD_MARTS]
