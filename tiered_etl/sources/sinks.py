@@ -102,8 +102,17 @@ def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequ
                                    for i, b in enumerate(batches)])
     (spread_by_folder(counted, layout).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).format(fmt).save(root))
-    written = seen.get
-    rows = {b: int(written.get(f"b{i}", 0)) for i, b in enumerate(batches)}
+    try:
+        written = seen.get
+        rows = {b: int(written.get(f"b{i}", 0)) for i, b in enumerate(batches)}
+    except Exception:
+        # No metrics come back from a write without rows; count what was stored instead.
+        counts = {}
+        if path_exists(spark, root):
+            stored = read_layer(spark, root, data_schema, partition_by, fmt=fmt).filter(F.col(BATCH_DIR).isin(batches))
+            counts = {r[BATCH_DIR]: r["n"] for r in
+                      stored.groupBy(BATCH_DIR).agg(F.count(F.lit(1)).alias("n")).collect()}
+        rows = {b: int(counts.get(b, 0)) for b in batches}
     missing = [b for b in batches if rows[b] == 0 and not path_exists(spark, batch_path(root, b))]
     for_each_batch(missing, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
     return rows
