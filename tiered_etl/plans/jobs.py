@@ -189,11 +189,12 @@ def silver_rows_of(bronze: DataFrame) -> DataFrame:
     return enrich(latest_versions(valid_rows(bronze), batch=BATCH_DIR), extra=[BATCH_DIR])
 
 
-def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence) -> dict:
+def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence,
+                     rows_bound: int | None = None) -> dict:
     """Replace the quarantine of `batches` with their rejected rows; stored rows per batch."""
     rejected = quality.rejected(bronze, TRIP_RULES)
     return replace_batches(spark, rejected.select(BATCH_DIR, *QUARANTINE_SCHEMA.fieldNames()),
-                           layout.quarantine, batches, BATCH_DIR)
+                           layout.quarantine, batches, BATCH_DIR, rows_bound=rows_bound)
 
 
 def write_reports(spark: SparkSession, counters: dict, layout: Layout, batches: Sequence) -> None:
@@ -203,9 +204,11 @@ def write_reports(spark: SparkSession, counters: dict, layout: Layout, batches:
     replace_batches(spark, spark.createDataFrame(rows, schema), layout.reports, batches, BATCH_DIR, fmt="json")
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, layout: Layout, batches: Sequence) -> dict:
+def write_silver(spark: SparkSession, silver: DataFrame, layout: Layout, batches: Sequence,
+                 rows_bound: int | None = None) -> dict:
     """Replace the silver of `batches`, partitioned by route date then vendor; stored rows per batch."""
-    return replace_batches(spark, silver, layout.silver, batches, BATCH_DIR, SILVER_PARTITIONS)
+    return replace_batches(spark, silver, layout.silver, batches, BATCH_DIR, SILVER_PARTITIONS,
+                           rows_bound=rows_bound)
 
 
 def read_silver(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
@@ -226,7 +229,7 @@ def read_reports(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
     return read_layer(spark, layout.reports, REPORT_SCHEMA, (), batch, fmt="json")
 
 
-def write_gold(spark: SparkSession, layout: Layout, batches: Sequence) -> dict:
+def write_gold(spark: SparkSession, layout: Layout, batches: Sequence, rows_bound: int | None = None) -> dict:
     """Rebuild the four gold tables of `batches` from stored silver; stored rows per table and batch.
 
     Reading a batch that has no stored silver is an error.
@@ -241,7 +244,8 @@ def write_gold(spark: SparkSession, layout: Layout, batches: Sequence) -> dict:
     def build(name: str) -> dict:
         mart = marts[name]
         table = summarize(stored, mart, by=[BATCH_DIR])
-        return replace_batches(spark, table, layout.gold(name), batches, BATCH_DIR, list(mart.partition_by))
+        return replace_batches(spark, table, layout.gold(name), batches, BATCH_DIR, list(mart.partition_by),
+                               rows_bound=rows_bound)
     # The four tables are independent jobs over the same stored silver; submit them together.
     return for_each_batch(list(marts), build, len(marts))
 
@@ -291,21 +295,23 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
         for b in chosen:
             counters.setdefault(b, {c: 0 for c in COUNTER_COLUMNS})
             results[b] = {"ingestion_date": b, **{c: int(counters[b][c]) for c in COUNTER_COLUMNS}}
+        # No output folder of a batch can hold more rows than the batch read.
+        bound = max([results[b]["records_read"] for b in chosen], default=0)
 
         if "validation" in stages:
             def validate():
-                writes = [lambda: write_quarantine(spark, cached, layout, chosen),
+                writes = [lambda: write_quarantine(spark, cached, layout, chosen, bound),
                           lambda: write_reports(spark, counters, layout, chosen)]
                 for_each_batch(writes, lambda w: w(), len(writes))
             step("validation", validate)
             run["outputs"].update({"quarantine": layout.quarantine, "validation_report": layout.reports})
         if "transformation" in stages:
             silver = silver_rows_of(cached)
-            for b, n in step("transformation", lambda: write_silver(spark, silver, layout, chosen)).items():
+            for b, n in step("transformation", lambda: write_silver(spark, silver, layout, chosen, bound)).items():
                 results[b]["silver_rows"] = n
             run["outputs"]["silver"] = layout.silver
         if "gold" in stages:
-            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen), GOLD_ATTEMPTS))
+            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen, bound), GOLD_ATTEMPTS))
             for name, per_batch in gold.items():
                 for b, n in per_batch.items():
                     results[b][f"{name}_rows"] = n

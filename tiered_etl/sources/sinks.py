@@ -83,11 +83,12 @@ def _empty_write(spark: SparkSession, schema: StructType, root: str, batch, part
 
 def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequence, batch_column: str,
                     partition_by: Sequence[str] = (), fmt: str = "parquet",
-                    parallelism: int = DEFAULT_PARALLELISM) -> dict:
+                    parallelism: int = DEFAULT_PARALLELISM, rows_bound: int | None = None) -> dict:
     """Replace the folders of `batches` under `root` with the rows of `df`, in one write job.
 
     `df` holds `batch_column` (stored as the batch folder) and the data columns;
-    rows of other batches are left out.  Returns the rows written per batch,
+    rows of other batches are left out.  `rows_bound`, when known, is an upper
+    bound on the rows of any one batch.  Returns the rows written per batch,
     counted by an Observation on the write itself.
     """
     batches = list(batches)
@@ -100,7 +101,7 @@ def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequ
     seen = Observation(f"rows_{uuid.uuid4().hex}")
     counted = data.observe(seen, *[F.count_if(F.col(BATCH_DIR) == F.lit(b)).alias(f"b{i}")
                                    for i, b in enumerate(batches)])
-    (spread_by_folder(counted, layout).write.mode("overwrite")
+    (spread_by_folder(counted, layout, rows_bound=rows_bound).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).format(fmt).save(root))
     try:
         written = seen.get
@@ -118,19 +119,24 @@ def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequ
     return rows
 
 
-def spread_by_folder(df: DataFrame, folder_columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def spread_by_folder(df: DataFrame, folder_columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE,
+                     rows_bound: int | None = None) -> DataFrame:
     """Repartition so each output folder is written by ceil(rows / rows_per_file) tasks.
 
     The per-folder counts come from one partial aggregate; the folder table is
-    broadcast because its size is the number of folders being written.
+    broadcast because its size is the number of folders being written.  When
+    `rows_bound` shows that no folder can exceed `rows_per_file`, the count is
+    skipped and each folder goes to one task.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows_bound is not None and rows_bound <= rows_per_file:
+        return df.repartition(parts, *[F.col(c) for c in folder_columns])
     sizes = (df.groupBy(*folder_columns).agg(F.count(F.lit(1)).alias("_rows"))
              .select(*[F.col(c).alias(f"_f_{c}") for c in folder_columns],
                      F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files")))
     cond = [df[c].eqNullSafe(sizes[f"_f_{c}"]) for c in folder_columns]
     salted = (df.join(F.broadcast(sizes), cond, "left")
               .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_files"), F.lit(1)))))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (salted.repartition(parts, *[F.col(c) for c in folder_columns], F.col("_salt"))
             .select(*df.columns))
 
