@@ -26,12 +26,16 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 BATCH_DIR = "batch"
+# Folder name Spark gives a NULL (or empty) partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Batch folders cleared or filled at the same time.
 DEFAULT_PARALLELISM = 8
 # Target rows per written file; larger output folders are split into several files.
@@ -42,19 +46,45 @@ def batch_path(root: str, batch: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{BATCH_DIR}={batch}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the cluster's file system (not the driver's disk)."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the cluster's file system (not the driver's disk)."""
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def stored_leaves(spark: SparkSession, root: str, batch, partition_by: Sequence[str]) -> set[tuple]:
+    """Partition values of the leaf folders stored under one batch folder (a metadata listing)."""
+    leaves = {()}
+    for column in partition_by:
+        found = set()
+        for prefix in leaves:
+            folder = batch_path(root, batch) + "".join(f"/{c}={v}" for c, v in zip(partition_by, prefix))
+            hadoop_path, fs = _file_system(spark, folder)
+            if not fs.exists(hadoop_path):
+                continue
+            for status in fs.listStatus(hadoop_path):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{column}="):
+                    found.add(prefix + (name[len(column) + 1:],))
+        leaves = found
+    return {tuple(None if v == NULL_PARTITION else unquote(v) for v in leaf) for leaf in leaves}
+
+
+def _leaf_value(value) -> str | None:
+    if value is None or value == "":
+        return None
+    return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+
+
 def stored_batches(spark: SparkSession, root: str) -> list[dt.date]:
     """Batches with a folder under `root`, ascending (a listing of the layer's top folder)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, root)
     if not fs.exists(hadoop_path):
         return []
     prefix = f"{BATCH_DIR}="
@@ -95,9 +125,17 @@ def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequ
     data = df.withColumnRenamed(batch_column, BATCH_DIR) if batch_column != BATCH_DIR else df
     data = data.filter(F.col(BATCH_DIR).isin(batches))
     data_schema = StructType([f for f in data.schema.fields if f.name != BATCH_DIR])
-    stale = [b for b in batches if path_exists(spark, batch_path(root, b))]
-    for_each_batch(stale, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
     layout = [BATCH_DIR, *partition_by]
+    existing = [b for b in batches if path_exists(spark, batch_path(root, b))]
+    if existing:
+        # A rerun: find the batches where some stored leaf folder would not be rewritten.
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        new_leaves: dict = {}
+        for row in data.select(*layout).distinct().collect():
+            new_leaves.setdefault(row[0], set()).add(tuple(_leaf_value(v) for v in row[1:]))
+        stale = [b for b in existing
+                 if stored_leaves(spark, root, b, partition_by) - new_leaves.get(b, set())]
+        for_each_batch(stale, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
     seen = Observation(f"rows_{uuid.uuid4().hex}")
     counted = data.observe(seen, *[F.count_if(F.col(BATCH_DIR) == F.lit(b)).alias(f"b{i}")
                                    for i, b in enumerate(batches)])
@@ -116,6 +154,8 @@ def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequ
         rows = {b: int(counts.get(b, 0)) for b in batches}
     missing = [b for b in batches if rows[b] == 0 and not path_exists(spark, batch_path(root, b))]
     for_each_batch(missing, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
+    if existing:
+        data.unpersist()
     return rows
 
 
