@@ -53,7 +53,7 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the cluster's file system (not the driver's disk)."""
+    """Whether a path exists, asked of the cluster's file system (not the Spark driver's local disk)."""
     hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
