@@ -49,6 +49,7 @@ CASES = {
     "zone_distance_all_batches": (profiles.zone_distance_all_batches, ref.ZONE_DISTANCE_ALL_BATCHES),
     "rolling_vendor_revenue_7d": (profiles.rolling_vendor_revenue_7d, ref.ROLLING_VENDOR_REVENUE_7D),
     "run_report_read": (reports.run_report_read, ref.RUN_REPORT_READ),
+    "vendor_quality_scorecard": (checks.vendor_quality_scorecard, ref.VENDOR_QUALITY_SCORECARD),
 }
 
 

@@ -51,9 +51,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], latest: Sequence[str],
     order: list[Column] = []
     for c in latest:
         order.extend(_descending_key(c, types[c]))
-    order.extend(F.col(c) for c in tie_break)
+    # The tie-break columns order the struct and also carry their own values out;
+    # only the remaining columns are appended after them.
     rest = [c for c in df.columns if c not in keys]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(f"_v_{c}") for c in rest]
+    carried = list(tie_break) + [c for c in rest if c not in tie_break]
+    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(f"_v_{c}") for c in carried]
     best = (
         df.groupBy(*keys)
         .agg(F.min(F.struct(*fields)).alias("_best"))

@@ -1,8 +1,9 @@
-"""Row-level quality checks over bronze trips.
+"""Quality checks over bronze trips: per-row flags, the valid/invalid split and counters.
 
-Every query here is a single narrow projection or filter over `trip_records`
-(no shuffle), except `validation_counters`, which is one grouped aggregate
-with map-side partial counts.
+Per-row queries are narrow projections or filters over `trip_records` (no
+shuffle, only the needed columns read).  Counters are single grouped
+aggregates with map-side partial counts; per-check rows come from `stack`
+over the counter columns, never from a second pass over the data.
 """
 
 from __future__ import annotations
@@ -117,3 +118,23 @@ def rule_failures_by_vendor_day(spark: SparkSession, root: str) -> DataFrame:
     long = per_vendor.select(BATCH, "vendor_id", "rows",
                              F.expr(f"stack({len(TRIP_RULES)}, {pairs}) as (check_name, failures)"))
     return long.filter(F.col("failures") > 0).select(BATCH, "vendor_id", "check_name", "failures", "rows")
+
+
+def vendor_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor and delivery week (Monday start): rows, invalid rows and share, corrupt rows, most failed check.
+
+    One aggregate computes every counter; the most failed check is the greatest
+    (failures, earlier check first) pair, NULL when no check failed.
+    """
+    bronze = trip_records(spark, root)
+    week = F.date_trunc("week", F.col(BATCH)).cast("date")
+    good = quality.all_passed(TRIP_RULES)
+    counts = bronze.groupBy("vendor_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~good).alias("invalid_rows"),
+        F.count(CORRUPT_COLUMN).alias("corrupt_rows"),
+        *[F.count_if(r.failed()).alias(f"_f{i}") for i, r in enumerate(TRIP_RULES)])
+    ranked = F.greatest(*[F.struct(F.col(f"_f{i}").alias("n"), F.lit(-i).alias("order"), F.lit(r.name).alias("name"))
+                          for i, r in enumerate(TRIP_RULES)])
+    return counts.select("vendor_id", "week_start", "rows", "invalid_rows",
+                         (F.col("invalid_rows") / F.col("rows")).alias("invalid_share"), "corrupt_rows",
+                         F.when(ranked["n"] > 0, ranked["name"]).alias("most_failed_check"))

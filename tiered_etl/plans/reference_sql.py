@@ -224,6 +224,18 @@ ROLLING_VENDOR_REVENUE_7D = _with(_FLAGS, _VALID, _KEPT) + (
     "ON k.vendor_id IS NOT DISTINCT FROM d.vendor_id AND k.rd BETWEEN d.route_date - 6 AND d.route_date "
     "GROUP BY d.route_date, d.vendor_id")
 
+VENDOR_QUALITY_SCORECARD = _with(_FLAGS) + (
+    "SELECT vendor_id, CAST(date_trunc('week', ingestion_date) AS DATE) AS week_start, "
+    "CAST(count(*) AS BIGINT) AS rows, CAST(count_if(" + _ANY_FAILED + ") AS BIGINT) AS invalid_rows, "
+    "count_if(" + _ANY_FAILED + ") / count(*) AS invalid_share, "
+    "CAST(count(_corrupt_record) AS BIGINT) AS corrupt_rows, "
+    "CASE " + " ".join(
+        f"WHEN count_if(f_{c}) > 0 AND count_if(f_{c}) = greatest("
+        + ", ".join(f"count_if(f_{d})" for d in _CHECKS) + ")"
+        + "".join(f" AND count_if(f_{c}) > count_if(f_{e})" for e in _CHECKS[:i])
+        + f" THEN '{c}'" for i, c in enumerate(_CHECKS))
+    + " END AS most_failed_check FROM flags GROUP BY ALL")
+
 # Run reports: the file name must match and the body must be one JSON object.
 _REPORTS = """
 reports AS (
