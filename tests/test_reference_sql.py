@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_result
 from conftest import data_root
-from tiered_etl.plans import checks, profiles, reports, silver
+from tiered_etl.plans import checks, lines, profiles, reports, silver
 from tiered_etl.plans import reference_sql as ref
 
 CASES = {
@@ -50,6 +50,13 @@ CASES = {
     "rolling_vendor_revenue_7d": (profiles.rolling_vendor_revenue_7d, ref.ROLLING_VENDOR_REVENUE_7D),
     "run_report_read": (reports.run_report_read, ref.RUN_REPORT_READ),
     "vendor_quality_scorecard": (checks.vendor_quality_scorecard, ref.VENDOR_QUALITY_SCORECARD),
+    "latest_run_reports": (reports.latest_run_reports, ref.LATEST_RUN_REPORTS),
+    "incomplete_runs": (reports.incomplete_runs, ref.INCOMPLETE_RUNS),
+    "run_step_durations": (reports.run_step_durations, ref.RUN_STEP_DURATIONS),
+    "validation_counter_history": (reports.validation_counter_history, ref.VALIDATION_COUNTER_HISTORY),
+    "header_mismatch_files": (lines.header_mismatch_files, ref.HEADER_MISMATCH_FILES),
+    "duplicate_lines_per_batch": (lines.duplicate_lines_per_batch, ref.DUPLICATE_LINES_PER_BATCH),
+    "missing_batch_days": (lines.missing_batch_days, ref.MISSING_BATCH_DAYS),
 }
 
 

@@ -254,3 +254,69 @@ RUN_REPORT_READ = _with(_REPORTS) + (
     "TRY_CAST(doc->'stats'->'validation'->>'invalid_rows' AS BIGINT) AS invalid_rows, "
     "TRY_CAST(doc->'stats'->'silver'->>'rows' AS BIGINT) AS silver_rows, "
     "CAST(coalesce(len(json_keys(doc->'stats'->'gold')), 0) AS INTEGER) AS gold_tables FROM reports")
+
+_REPORT_FIELDS = (
+    "CAST(coalesce(json_array_length(doc->'steps'), 0) AS INTEGER) AS step_count, "
+    "TRY_CAST(doc->'stats'->'ingestion'->>'records_read' AS BIGINT) AS records_read, "
+    "TRY_CAST(doc->'stats'->'validation'->>'valid_rows' AS BIGINT) AS valid_rows, "
+    "TRY_CAST(doc->'stats'->'validation'->>'invalid_rows' AS BIGINT) AS invalid_rows, "
+    "TRY_CAST(doc->'stats'->'silver'->>'rows' AS BIGINT) AS silver_rows")
+
+
+def _present(path: str) -> str:
+    """The JSON path holds a value other than null."""
+    return f"coalesce(json_type(doc, '{path}'), 'NULL') <> 'NULL'"
+
+
+LATEST_RUN_REPORTS = _with(_REPORTS) + (
+    "SELECT rank, report_path, ingestion_date, step_count, records_read, valid_rows, invalid_rows, silver_rows "
+    "FROM (SELECT CAST(row_number() OVER (ORDER BY regexp_extract(report_path, '([^/]*)$', 1) DESC, "
+    "report_path DESC) AS INTEGER) AS rank, report_path, doc->>'ingestion_date' AS ingestion_date, "
+    + _REPORT_FIELDS + " FROM reports) WHERE rank <= 5")
+
+INCOMPLETE_RUNS = _with(_REPORTS) + (
+    "SELECT report_path, doc->>'ingestion_date' AS ingestion_date, "
+    "CAST(coalesce(json_array_length(doc->'steps'), 0) AS INTEGER) AS step_count, "
+    "CASE WHEN json_array_length(doc->'steps') > 0 THEN json_extract_string(doc, '$.steps[#-1].name') END "
+    "AS last_step FROM reports WHERE " + _present("$.stats.ingestion") + " AND NOT " + _present("$.stats.gold"))
+
+RUN_STEP_DURATIONS = _with(_REPORTS) + (
+    "SELECT s.name AS step_name, CAST(count(*) AS BIGINT) AS step_runs, sum(s.duration_seconds) AS total_seconds, "
+    "avg(s.duration_seconds) AS avg_seconds, max(s.duration_seconds) AS max_seconds FROM ("
+    "SELECT unnest(json_transform(doc->'steps', '[{\"name\": \"VARCHAR\", \"duration_seconds\": \"DOUBLE\"}]')) "
+    "AS s FROM reports) GROUP BY s.name")
+
+VALIDATION_COUNTER_HISTORY = _with(_REPORTS) + (
+    "SELECT ingestion_date, report_path, valid_rows, invalid_rows, " + ", ".join(_CHECKS) + " FROM ("
+    "SELECT doc->>'ingestion_date' AS ingestion_date, report_path, "
+    + ", ".join(f"TRY_CAST(doc->'stats'->'validation'->>'{c}' AS BIGINT) AS {c}"
+                for c in ["valid_rows", "invalid_rows", *_CHECKS])
+    + ", row_number() OVER (PARTITION BY doc->>'ingestion_date' ORDER BY TRY_CAST(doc->>'end_time' AS DOUBLE) "
+    "DESC NULLS LAST, report_path DESC) AS rn FROM reports WHERE doc->>'ingestion_date' IS NOT NULL "
+    "AND json_type(doc, '$.stats.validation') = 'OBJECT') WHERE rn = 1")
+
+# Raw lines: text without one trailing carriage return, and whether it is a record.
+_HEADER = ",".join(_DATA)
+_LINES = f"""
+lines AS (
+  SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM trip_lines
+),
+records AS (SELECT * FROM lines WHERE text <> '' AND text <> '{_HEADER}')"""
+
+HEADER_MISMATCH_FILES = _with(_LINES) + (
+    f"SELECT file_name, batch_date, text AS first_line FROM lines WHERE line_no = 1 AND text <> '{_HEADER}'")
+
+DUPLICATE_LINES_PER_BATCH = _with(_LINES) + (
+    "SELECT batch_date, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT text) AS BIGINT) AS "
+    "distinct_records, CAST(count(*) - count(DISTINCT text) AS BIGINT) AS repeated_lines FROM records "
+    "GROUP BY batch_date")
+
+MISSING_BATCH_DAYS = _with(_LINES) + (
+    "SELECT CAST(d.day AS DATE) AS batch_date, CAST(coalesce(f.files, 0) AS BIGINT) AS files, "
+    "CAST(coalesce(r.records, 0) AS BIGINT) AS records FROM "
+    "(SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY)) AS day FROM trip_lines) d "
+    "LEFT JOIN (SELECT batch_date, count(DISTINCT file_name) AS files FROM trip_lines GROUP BY ALL) f "
+    "ON f.batch_date = CAST(d.day AS DATE) "
+    "LEFT JOIN (SELECT batch_date, count(*) AS records FROM records GROUP BY ALL) r "
+    "ON r.batch_date = CAST(d.day AS DATE)")
