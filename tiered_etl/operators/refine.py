@@ -4,33 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    NumericType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-
-def _descending_key(c: str, data_type: DataType) -> list[Column]:
-    """Order key fields so that an ascending minimum picks the greatest value, NULL last."""
-    col = F.col(c)
-    if isinstance(data_type, TimestampType):
-        value = -F.unix_micros(col)
-    elif isinstance(data_type, TimestampNTZType):
-        value = -F.unix_micros(col.cast("timestamp"))
-    elif isinstance(data_type, DateType):
-        value = -F.unix_date(col)
-    elif isinstance(data_type, NumericType):
-        # NaN is the greatest number, so it must come first: flag it separately.
-        value = F.when(F.isnan(col.cast("double")), F.lit(None)).otherwise(-col)
-        return [col.isNull(), ~F.isnan(col.cast("double")), value]
-    else:
-        raise TypeError(f"cannot order {c} of type {data_type.simpleString()} latest-first")
-    return [col.isNull(), value]
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], latest: Sequence[str],
@@ -41,26 +16,17 @@ def keep_latest(df: DataFrame, keys: Sequence[str], latest: Sequence[str],
     NULL first and NaN above all numbers, so the winner never depends on how the
     input is partitioned, and exact copies collapse.
 
-    This is an aggregation (`min` over an ordering struct), not a window: Spark
-    combines partial minimums before the shuffle, so a key repeated millions of
-    times sends one row per map task instead of its whole group to one task.
+    Spark plans `row_number() == 1` with a partial group limit before the shuffle:
+    each map task forwards at most one row per key, so a key repeated millions of
+    times never sends its whole group to one task.
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
     if tie_break is None:
         tie_break = [c for c in df.columns if c not in keys and c not in latest]
-    order: list[Column] = []
-    for c in latest:
-        order.extend(_descending_key(c, types[c]))
-    # The tie-break columns order the struct and also carry their own values out;
-    # only the remaining columns are appended after them.
-    rest = [c for c in df.columns if c not in keys]
-    carried = list(tie_break) + [c for c in rest if c not in tie_break]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(f"_v_{c}") for c in carried]
-    best = (
-        df.groupBy(*keys)
-        .agg(F.min(F.struct(*fields)).alias("_best"))
-    )
-    return best.select(*[F.col(c) if c in keys else F.col(f"_best._v_{c}").alias(c) for c in df.columns])
+    others = [c for c in df.columns if c not in keys and c not in latest and c not in tie_break]
+    order = ([F.col(c).desc_nulls_last() for c in latest]
+             + [F.col(c).asc_nulls_first() for c in [*tie_break, *others]])
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", first).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:
