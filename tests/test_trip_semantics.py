@@ -107,3 +107,16 @@ def test_mean_rounding_on_many_values_has_no_double_rounding(spark):
     value = df.select(round_mean("s", "n").alias("m")).first()["m"]
     exact = (1.005 * 20000 + 0.505) / 20001
     assert value == (math.floor(exact * 100 + 0.5) / 100) == 1.0
+
+
+def test_gold_tables_from_one_scan_equal_separate_ones(spark):
+    import os
+    from conftest import data_root
+    from tiered_etl.operators.marts import summarize_many
+    from tiered_etl.plans.silver import silver_trips
+    from tiered_etl.trips import GOLD_MARTS
+    silver = silver_trips(spark, os.path.join(data_root(), "odd"))
+    _, tables = summarize_many(silver, GOLD_MARTS, by=["ingestion_date"])
+    for mart in GOLD_MARTS:
+        one = gold_from_silver(silver, mart.name)
+        assert sorted(map(tuple, tables[mart.name].collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)

@@ -78,3 +78,36 @@ def aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -
 def summarize(df: DataFrame, mart: Mart, by: Sequence[str] = ()) -> DataFrame:
     """The mart over `df`, with `by` columns prepended to its keys (for example the batch)."""
     return aggregate(df, [*by, *mart.keys], mart.measures)
+
+
+def summarize_many(df: DataFrame, marts: Sequence[Mart],
+                   by: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Several marts from one scan of `df`: the shared aggregate and {name: table}.
+
+    One `groupingSets` aggregate computes every mart's partial measures: Spark
+    expands each row once per grouping set and aggregates partially before the
+    shuffle, so the input is read once however many marts there are.  The
+    tables are split out of the shared aggregate by `grouping_id`; a caller
+    writing several of them caches the shared aggregate, whose size is the
+    total number of output rows.
+    """
+    columns = list(dict.fromkeys([*by, *[k for m in marts for k in m.keys]]))
+    measures = list({(m.kind, m.column): m for mart in marts for m in mart.measures}.values())
+    partial_names = {}
+    partials = []
+    for m in measures:
+        slot = Measure(f"_{m.kind}_{m.column or 'rows'}", m.kind, m.column, m.places)
+        partial_names[(m.kind, m.column)] = slot
+        partials.extend(_partials(slot))
+    sets = [[*by, *mart.keys] for mart in marts]
+    combined = df.groupingSets(sets, *columns).agg(*partials, F.grouping_id(*columns).alias("_set"))
+    tables = {}
+    for mart, keys in zip(marts, sets):
+        set_id = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+        rows = combined.filter(F.col("_set") == F.lit(set_id))
+        finals = []
+        for m in mart.measures:
+            slot = partial_names[(m.kind, m.column)]
+            finals.append(_final(Measure(slot.name, m.kind, m.column, m.places)).alias(m.name))
+        tables[mart.name] = rows.select(*keys, *finals)
+    return combined, tables

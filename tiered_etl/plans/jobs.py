@@ -43,7 +43,7 @@ from pyspark.sql.types import (
 )
 
 from tiered_etl.operators import quality
-from tiered_etl.operators.marts import Mart, summarize
+from tiered_etl.operators.marts import Mart, summarize_many
 from tiered_etl.plans.checks import valid_rows
 from tiered_etl.plans.lines import parse_trip_lines
 from tiered_etl.sources.sinks import (
@@ -238,16 +238,18 @@ def write_gold(spark: SparkSession, layout: Layout, batches: Sequence, rows_boun
         if not path_exists(spark, batch_path(layout.silver, b)):
             raise FileNotFoundError(f"no stored silver for batch {b}")
     stored = read_silver(spark, layout).filter(F.col(BATCH_DIR).isin(list(batches)))
-
     marts = {m.name: m for m in GOLD_MARTS}
+    # One scan of stored silver feeds all four tables; the shared aggregate is as small as their rows.
+    combined, tables = summarize_many(stored, GOLD_MARTS, by=[BATCH_DIR])
+    combined.persist(StorageLevel.MEMORY_AND_DISK)
 
     def build(name: str) -> dict:
-        mart = marts[name]
-        table = summarize(stored, mart, by=[BATCH_DIR])
-        return replace_batches(spark, table, layout.gold(name), batches, BATCH_DIR, list(mart.partition_by),
-                               rows_bound=rows_bound)
-    # The four tables are independent jobs over the same stored silver; submit them together.
-    return for_each_batch(list(marts), build, len(marts))
+        return replace_batches(spark, tables[name], layout.gold(name), batches, BATCH_DIR,
+                               list(marts[name].partition_by), rows_bound=rows_bound)
+    try:
+        return for_each_batch(list(marts), build, len(marts))
+    finally:
+        combined.unpersist()
 
 
 def _run_record(spark: SparkSession, layout: Layout, run: dict) -> None:
