@@ -87,3 +87,23 @@ def test_failed_run_still_records(spark, scratch):
         run_pipeline(spark, broken, layout, run_id="broken")
     run = read_runs(spark, layout).first()
     assert (run["run_id"], run["status"]) == ("broken", "failed")
+
+
+def test_retry_gives_up_after_the_allowed_retries():
+    from tiered_etl.plans.jobs import retry
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("made-up failure for the test")
+        return "ok"
+    assert retry(flaky, 2, backoff=0.0) == "ok" and len(calls) == 3
+    attempts = []
+
+    def broken():
+        attempts.append(1)
+        raise RuntimeError("made-up failure for the test")
+    with pytest.raises(RuntimeError):
+        retry(broken, 3, backoff=0.0)
+    assert len(attempts) == 4

@@ -68,9 +68,9 @@ from tiered_etl.trips import (
     latest_versions,
 )
 
-# Attempts for the ingestion phase and for each batch's gold rebuild.
-INGEST_ATTEMPTS = 3
-GOLD_ATTEMPTS = 2
+# Retries after a failed first attempt: ingestion up to 3 times, the gold rebuild up to 2 times.
+INGEST_RETRIES = 3
+GOLD_RETRIES = 2
 RETRY_BACKOFF_SECONDS = 1.0
 
 COUNTER_COLUMNS = ["records_read", "corrupt_records", "valid_rows", "invalid_rows", *CHECK_NAMES]
@@ -150,15 +150,15 @@ def gold_schema(mart: Mart) -> StructType:
     return StructType(fields)
 
 
-def retry(action: Callable[[], object], attempts: int, backoff: float = RETRY_BACKOFF_SECONDS):
-    """Run `action`, retrying failures up to `attempts` times with doubling waits."""
-    for attempt in range(1, attempts + 1):
+def retry(action: Callable[[], object], retries: int, backoff: float = RETRY_BACKOFF_SECONDS):
+    """Run `action`; after a failure, try again up to `retries` more times with doubling waits."""
+    for attempt in range(retries + 1):
         try:
             return action()
         except Exception:
-            if attempt == attempts:
+            if attempt == retries:
                 raise
-            time.sleep(backoff * 2 ** (attempt - 1))
+            time.sleep(backoff * 2 ** attempt)
     return None
 
 
@@ -291,7 +291,7 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
         def ingest():
             rows = batch_counters(cached).collect()
             return {r[BATCH_DIR]: r.asDict() for r in rows}
-        counters = step("ingestion", lambda: retry(ingest, INGEST_ATTEMPTS))
+        counters = step("ingestion", lambda: retry(ingest, INGEST_RETRIES))
         # Requested batches without rows are still replaced, so a rerun never leaves stale output.
         chosen = sorted(counters) if batches is None else sorted(set(batches))
         for b in chosen:
@@ -313,7 +313,7 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
                 results[b]["silver_rows"] = n
             run["outputs"]["silver"] = layout.silver
         if "gold" in stages:
-            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen, bound), GOLD_ATTEMPTS))
+            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen, bound), GOLD_RETRIES))
             for name, per_batch in gold.items():
                 for b, n in per_batch.items():
                     results[b][f"{name}_rows"] = n
@@ -327,7 +327,6 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
         cached.unpersist()
         run["end_time"] = time.time()
         run["batches"] = [tuple(r.get(f.name) for f in _RUN_BATCH.fields) for r in results.values()]
-        run["outputs"] = {k: v for k, v in run["outputs"].items()}
         _run_record(spark, layout, run)
     return list(results.values())
 
