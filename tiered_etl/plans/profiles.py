@@ -102,24 +102,28 @@ def fare_per_mile_quantiles(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def distinct_trips_per_zone_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and approximately distinct trip ids per batch and pickup zone.
+def approx_distinct(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Per group of `keys`: `rows` (exact) and `approx_distinct` of the non-NULL `column` values.
 
     Every group gets a HyperLogLog++ estimate.  Groups estimated below
     EXACT_BELOW are recounted exactly from their own rows only, so small groups
-    are exact while large groups never shuffle their distinct ids.
+    are exact while large groups never shuffle their distinct values.
     """
-    bronze = trip_records(spark, root)
-    keys = [BATCH, "pickup_zone"]
-    approx = bronze.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.approx_count_distinct(TRIP_KEY, APPROX_RSD).alias("_est"))
+    approx = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                   F.approx_count_distinct(column, APPROX_RSD).alias("_est"))
     small = approx.filter(F.col("_est") < EXACT_BELOW).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = [bronze[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact_counts = (bronze.join(small, cond, "left_semi").groupBy(*keys)
-                    .agg(F.countDistinct(TRIP_KEY).alias("_exact"))
+    cond = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
+    exact_counts = (df.join(small, cond, "left_semi").groupBy(*keys)
+                    .agg(F.countDistinct(column).alias("_exact"))
                     .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact"))
     joined = approx.join(exact_counts, [approx[k].eqNullSafe(exact_counts[f"_e_{k}"]) for k in keys], "left")
-    return joined.select(*keys, "rows", F.coalesce("_exact", "_est").cast("bigint").alias("approx_trips"))
+    return joined.select(*keys, "rows", F.coalesce("_exact", "_est").cast("bigint").alias("approx_distinct"))
+
+
+def distinct_trips_per_zone_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and approximately distinct trip ids per batch and pickup zone (exact below 100)."""
+    counts = approx_distinct(trip_records(spark, root), [BATCH, "pickup_zone"], TRIP_KEY)
+    return counts.withColumnRenamed("approx_distinct", "approx_trips")
 
 
 def cross_batch_redeliveries(spark: SparkSession, root: str) -> DataFrame:
