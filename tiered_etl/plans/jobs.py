@@ -201,7 +201,8 @@ def write_reports(spark: SparkSession, counters: dict, layout: Layout, batches:
     """Replace the validation report of `batches`: one JSON record of twelve counters each."""
     rows = [(b, *[int(counters[b][c]) for c in VALIDATION_COLUMNS]) for b in batches]
     schema = StructType([StructField(BATCH_DIR, DateType(), True), *REPORT_SCHEMA.fields])
-    replace_batches(spark, spark.createDataFrame(rows, schema), layout.reports, batches, BATCH_DIR, fmt="json")
+    replace_batches(spark, spark.createDataFrame(rows, schema), layout.reports, batches, BATCH_DIR, fmt="json",
+                    rows_bound=1)
 
 
 def write_silver(spark: SparkSession, silver: DataFrame, layout: Layout, batches: Sequence,
