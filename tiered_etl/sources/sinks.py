@@ -4,17 +4,20 @@ Layout: `<layer root>/batch=YYYY-MM-DD/<partition dirs>/part-*.parquet`.
 
 `replace_batches` writes all batches of a run in one Spark job with dynamic
 partition overwrite, so only the batch folders present in the output are
-replaced and other batches are never touched.  Because dynamic overwrite
-replaces leaf partitions only, a batch folder that already exists is first
-replaced by an empty write (Spark's static overwrite of that folder); this is
-what keeps a rerun from leaving stale route dates or vendors behind.  A batch
-that ends up with no rows still gets an empty, readable output.
+replaced and other batches are never touched.  Dynamic overwrite replaces
+leaf partitions only, so on a rerun the stored leaf folders of each batch are
+listed and compared with the leaves the new rows produce; a batch where some
+stored leaf would survive is first replaced by an empty write (Spark's static
+overwrite of that folder).  This keeps a rerun from leaving stale route dates
+or vendors behind.  A batch that ends up with no rows still gets an empty,
+readable output.
 
 Before writing, rows are spread by output folder: one small aggregate counts
 the rows of each folder (bounded by the number of folders written), and a
 folder with more than ROWS_PER_FILE rows is salted into several files written
 by different tasks.  A vendor with a third of the day's trips is therefore
-split across tasks, while small folders still get one file each.
+split across tasks, while small folders still get one file each.  When the
+caller knows no batch holds more than ROWS_PER_FILE rows, the count is skipped.
 
 Layers are read back with a declared schema, so partition values keep their
 declared types ('0042' stays text) and are never inferred.
