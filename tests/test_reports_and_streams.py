@@ -52,3 +52,26 @@ def test_stream_counters_survive_restart(spark, scratch):
     got = sorted(map(tuple, read_counters(spark, output).collect()))
     want = sorted(map(tuple, check_counters(rows).collect()))
     assert got == want
+
+
+def test_report_files_are_read_from_runner_folders(spark, scratch):
+    from tiered_etl.sources.reports import read_report_files
+    # Report files made up for the test.
+    files = {
+        "runner-a/pipeline_metrics_20250101T000000Z.json": _report("2024-12-31", 10.0, gold={"t": {"rows": 1}}),
+        "runner-a/pipeline_metrics_20250102T000000Z.json": _report("2025-01-01", 20.0)[:30],
+        "runner-b/pipeline_metrics_20250101T000000Z.json": _report("2024-12-30", 9.0),
+        "runner-b/pipeline_metrics_20250103T000000Z.json.tmp": _report("2025-01-02", 30.0),
+        "runner-b/notes_20250104T000000Z.json": _report("2025-01-03", 40.0),
+    }
+    for name, body in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(body)
+    found = read_report_files(spark, scratch)
+    names = sorted(r["report_path"].split(scratch)[-1].lstrip("/") for r in found.collect())
+    assert names == sorted(n for n in files if n.endswith(".json") and "pipeline_metrics_" in n)
+    parsed = {r["report_path"].split("/")[-2]: r for r in parsed_reports(found).collect()}
+    assert set(parsed) == {"runner-a", "runner-b"}
+    assert parsed["runner-a"]["gold_tables"] == 1 and parsed["runner-b"]["gold_tables"] == 0

@@ -85,9 +85,9 @@ def read_report_files(spark: SparkSession, root: str, prefix: str = REPORT_PREFI
 
     Files that vanish between listing and reading are skipped.
     """
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("ignoreMissingFiles", "true").option("pathGlobFilter", f"{prefix}*.json")
-            .text(root)
+    return (spark.read.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
+            .option("pathGlobFilter", f"{prefix}*.json")
+            .text(root, wholetext=True)
             .select(F.col("_metadata.file_path").alias("report_path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("body")))
