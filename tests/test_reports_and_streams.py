@@ -75,3 +75,28 @@ def test_report_files_are_read_from_runner_folders(spark, scratch):
     parsed = {r["report_path"].split("/")[-2]: r for r in parsed_reports(found).collect()}
     assert set(parsed) == {"runner-a", "runner-b"}
     assert parsed["runner-a"]["gold_tables"] == 1 and parsed["runner-b"]["gold_tables"] == 0
+
+
+def test_file_stream_keeps_batches_current(spark, scratch):
+    from tiered_etl.plans.jobs import Layout, read_silver
+    from tiered_etl.streaming.ingest import current_batches, run_ingest_stream
+    from tiered_etl.trips import TRIP_HEADER
+    good = ("t{n},CMT,2024-01-01 10:00:00,2024-01-01 10:20:00,2,3.40,-73.9,40.7,-73.8,40.6,Midtown,Uptown,"
+            "12.50,0.50,0.50,2.00,0.00,card,street,2024-01-01")
+    folder = os.path.join(scratch, "bronze", "ingestion_date=2024-01-01")
+    os.makedirs(folder)
+    layout = Layout(os.path.join(scratch, "lake"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    # Made-up bronze files arriving in two waves.
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("\n".join([TRIP_HEADER, good.format(n=1), good.format(n=2), "broken,line"]) + "\n")
+    run_ingest_stream(spark, os.path.join(scratch, "bronze"), layout, checkpoint)
+    first = current_batches(spark, layout).first()
+    assert (first["records_read"], first["invalid_rows"], first["silver_rows"]) == (3, 1, 2)
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("\n".join([TRIP_HEADER, good.format(n=3), good.format(n=1)]) + "\n")
+    run_ingest_stream(spark, os.path.join(scratch, "bronze"), layout, checkpoint)
+    run_ingest_stream(spark, os.path.join(scratch, "bronze"), layout, checkpoint)
+    latest = current_batches(spark, layout).first()
+    assert (latest["records_read"], latest["invalid_rows"], latest["silver_rows"]) == (5, 1, 3)
+    assert read_silver(spark, layout).count() == 3
