@@ -57,6 +57,7 @@ CASES = {
     "header_mismatch_files": (lines.header_mismatch_files, ref.HEADER_MISMATCH_FILES),
     "duplicate_lines_per_batch": (lines.duplicate_lines_per_batch, ref.DUPLICATE_LINES_PER_BATCH),
     "missing_batch_days": (lines.missing_batch_days, ref.MISSING_BATCH_DAYS),
+    "implausible_trips_per_batch": (profiles.implausible_trips_per_batch, ref.IMPLAUSIBLE_TRIPS_PER_BATCH),
 }
 
 

@@ -24,6 +24,9 @@ APPROX_RSD = 0.01
 EXACT_BELOW = 1000
 # Quantile sketch accuracy: rank error at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
+# Plausibility limits for valid trips: average speed in miles per hour and duration in minutes.
+MAX_PLAUSIBLE_SPEED = 100.0
+MAX_PLAUSIBLE_MINUTES = 480.0
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +199,20 @@ def rolling_vendor_revenue_7d(spark: SparkSession, root: str) -> DataFrame:
     window = Window.partitionBy("vendor_id").orderBy(F.unix_date("route_date")).rangeBetween(-6, 0)
     return daily.select("route_date", "vendor_id", round_sum(F.sum("_f").over(window)).alias("fare_7d"),
                         F.sum("_n").over(window).cast("bigint").alias("trips_7d"))
+
+
+def implausible_trips_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, silver trips that pass every check yet look implausible, counted by kind.
+
+    over_speed: average speed above MAX_PLAUSIBLE_SPEED; long_trips: duration above
+    MAX_PLAUSIBLE_MINUTES; instant_trips: duration of 0.0 minutes (within one
+    second).  One aggregate over silver, keyed by batch.
+    """
+    silver = silver_trips(spark, root)
+    minutes = F.col("trip_duration_minutes")
+    return silver.groupBy(BATCH).agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(F.col("trip_speed_estimate") > F.lit(MAX_PLAUSIBLE_SPEED)).alias("over_speed"),
+        F.count_if(minutes > F.lit(MAX_PLAUSIBLE_MINUTES)).alias("long_trips"),
+        F.count_if(minutes == F.lit(0.0)).alias("instant_trips"),
+    )

@@ -320,3 +320,9 @@ MISSING_BATCH_DAYS = _with(_LINES) + (
     "ON f.batch_date = CAST(d.day AS DATE) "
     "LEFT JOIN (SELECT batch_date, count(*) AS records FROM records GROUP BY ALL) r "
     "ON r.batch_date = CAST(d.day AS DATE)")
+
+IMPLAUSIBLE_TRIPS_PER_BATCH = _with(_FLAGS, _VALID, _SILVER) + (
+    "SELECT ingestion_date, CAST(count(*) AS BIGINT) AS silver_rows, "
+    "CAST(count_if(trip_speed_estimate > 100.0) AS BIGINT) AS over_speed, "
+    "CAST(count_if(trip_duration_minutes > 480.0) AS BIGINT) AS long_trips, "
+    "CAST(count_if(trip_duration_minutes = 0.0) AS BIGINT) AS instant_trips FROM silver GROUP BY ingestion_date")
