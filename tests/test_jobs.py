@@ -107,3 +107,18 @@ def test_retry_gives_up_after_the_allowed_retries():
     with pytest.raises(RuntimeError):
         retry(broken, 3, backoff=0.0)
     assert len(attempts) == 4
+
+
+def test_leaf_only_overwrite_keeps_partitions_the_rerun_does_not_produce(spark, scratch):
+    from tiered_etl.sources.sinks import read_layer, replace_batches
+    rows = spark.createDataFrame([(D1, "A", 1), (D1, "B", 2), (D2, "A", 3)], "batch date, vendor string, n int")
+    schema = rows.drop("batch").schema
+    replace_batches(spark, rows, scratch, [D1, D2], "batch", ["vendor"])
+    replace_batches(spark, rows.filter("vendor = 'A' AND batch = DATE'2024-01-01'"), scratch, [D1], "batch",
+                    ["vendor"], whole_batch=False)
+    kept = sorted((r["batch"], r["vendor"]) for r in read_layer(spark, scratch, schema, ["vendor"]).collect())
+    assert kept == [(D1, "A"), (D1, "B"), (D2, "A")]
+    replace_batches(spark, rows.filter("vendor = 'A' AND batch = DATE'2024-01-01'"), scratch, [D1], "batch",
+                    ["vendor"])
+    replaced = sorted((r["batch"], r["vendor"]) for r in read_layer(spark, scratch, schema, ["vendor"]).collect())
+    assert replaced == [(D1, "A"), (D2, "A")]

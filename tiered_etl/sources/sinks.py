@@ -116,20 +116,23 @@ def _empty_write(spark: SparkSession, schema: StructType, root: str, batch, part
 
 def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequence, batch_column: str,
                     partition_by: Sequence[str] = (), fmt: str = "parquet",
-                    parallelism: int = DEFAULT_PARALLELISM, rows_bound: int | None = None) -> dict:
+                    parallelism: int = DEFAULT_PARALLELISM, rows_bound: int | None = None,
+                    whole_batch: bool = True) -> dict:
     """Replace the folders of `batches` under `root` with the rows of `df`, in one write job.
 
     `df` holds `batch_column` (stored as the batch folder) and the data columns;
     rows of other batches are left out.  `rows_bound`, when known, is an upper
-    bound on the rows of any one batch.  Returns the rows written per batch,
-    counted by an Observation on the write itself.
+    bound on the rows of any one batch.  With `whole_batch` false, only the leaf
+    partitions present in the new rows are replaced and stored leaves the rows
+    no longer produce are kept (plain dynamic partition overwrite).  Returns the
+    rows written per batch, counted by an Observation on the write itself.
     """
     batches = list(batches)
     data = df.withColumnRenamed(batch_column, BATCH_DIR) if batch_column != BATCH_DIR else df
     data = data.filter(F.col(BATCH_DIR).isin(batches))
     data_schema = StructType([f for f in data.schema.fields if f.name != BATCH_DIR])
     layout = [BATCH_DIR, *partition_by]
-    existing = [b for b in batches if path_exists(spark, batch_path(root, b))]
+    existing = [b for b in batches if path_exists(spark, batch_path(root, b))] if whole_batch else []
     if existing:
         # A rerun: find the batches where some stored leaf folder would not be rewritten.
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
