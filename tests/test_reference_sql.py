@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_result
 from conftest import data_root
-from tiered_etl.plans import checks, lines, profiles, reports, silver
+from tiered_etl.plans import checks, lines, profiles, reports, silver, stored
 from tiered_etl.plans import reference_sql as ref
 
 CASES = {
@@ -60,6 +60,15 @@ CASES = {
     "implausible_trips_per_batch": (profiles.implausible_trips_per_batch, ref.IMPLAUSIBLE_TRIPS_PER_BATCH),
 }
 
+# Jobs that store layers and return them read back; run on the odd tables only.
+STORED_CASES = {
+    "quarantine_write": (stored.quarantine_write, ref.QUARANTINE_WRITE),
+    "validation_report_write": (stored.validation_report_write, ref.VALIDATION_REPORT_WRITE),
+    "silver_write": (stored.silver_write, ref.SILVER_WRITE),
+    "gold_write": (stored.gold_write, ref.GOLD_WRITE),
+    "run_audit_record": (stored.run_audit_record, ref.RUN_AUDIT_RECORD),
+}
+
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -67,3 +76,10 @@ def test_matches_reference_sql(spark, name, scale):
     root = os.path.join(data_root(), scale)
     query, sql = CASES[name]
     assert_same(query(spark, root), duckdb_result(root, sql))
+
+
+@pytest.mark.parametrize("name", sorted(STORED_CASES))
+def test_stored_layers_match_reference_sql(spark, name):
+    root = os.path.join(data_root(), "odd")
+    query, sql = STORED_CASES[name]
+    assert_same(query(spark, root), duckdb_result(root, sql))

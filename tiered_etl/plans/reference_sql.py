@@ -326,3 +326,32 @@ IMPLAUSIBLE_TRIPS_PER_BATCH = _with(_FLAGS, _VALID, _SILVER) + (
     "CAST(count_if(trip_speed_estimate > 100.0) AS BIGINT) AS over_speed, "
     "CAST(count_if(trip_duration_minutes > 480.0) AS BIGINT) AS long_trips, "
     "CAST(count_if(trip_duration_minutes = 0.0) AS BIGINT) AS instant_trips FROM silver GROUP BY ingestion_date")
+
+# Stored layers read back: the same rows as the queries they store.
+QUARANTINE_WRITE = QUARANTINED_TRIPS
+VALIDATION_REPORT_WRITE = VALIDATION_COUNTERS
+SILVER_WRITE = SILVER_TRIPS
+
+_GOLD_TABLES = [
+    ("daily_vendor_revenue", DAILY_VENDOR_REVENUE),
+    ("zone_distance_summary", ZONE_DISTANCE_SUMMARY),
+    ("pickup_hour_trends", PICKUP_HOUR_TRENDS),
+    ("payment_type_summary", PAYMENT_TYPE_SUMMARY),
+]
+
+GOLD_WRITE = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, ingestion_date, route_date, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM ({sql}) GROUP BY ingestion_date, route_date" for name, sql in _GOLD_TABLES)
+
+RUN_AUDIT_RECORD = (
+    "SELECT c.ingestion_date, c.records_read, c.corrupt_records, c.valid_rows, c.invalid_rows, "
+    "coalesce(s.silver_rows, 0) AS silver_rows, "
+    + ", ".join(f"coalesce(g{i}.n, 0) AS {name}_rows" for i, (name, _) in enumerate(_GOLD_TABLES))
+    + " FROM (" + _with(_FLAGS) + "SELECT ingestion_date, CAST(count(*) AS BIGINT) AS records_read, "
+    "CAST(count(_corrupt_record) AS BIGINT) AS corrupt_records, "
+    f"CAST(count_if(NOT {_ANY_FAILED}) AS BIGINT) AS valid_rows, "
+    f"CAST(count_if({_ANY_FAILED}) AS BIGINT) AS invalid_rows FROM flags GROUP BY ingestion_date) c "
+    "LEFT JOIN (SELECT ingestion_date, CAST(count(*) AS BIGINT) AS silver_rows FROM (" + SILVER_TRIPS
+    + ") GROUP BY ingestion_date) s USING (ingestion_date) "
+    + " ".join(f"LEFT JOIN (SELECT ingestion_date, CAST(count(*) AS BIGINT) AS n FROM ({sql}) "
+               f"GROUP BY ingestion_date) g{i} USING (ingestion_date)" for i, (_, sql) in enumerate(_GOLD_TABLES)))
