@@ -1,0 +1,17 @@
+"""Tables written once and read by several later steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tiered_etl.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a new folder below the session's shared checkpoint folder, and read from there.
+
+    Later steps neither compute it again nor depend on the executors that did.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
