@@ -7,12 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiered_etl.llm import byte_bpe, prefix_counts, quality_score, severity
+from tiered_etl.llm import byte_bpe, near_duplicates, prefix_counts, quality_score, repeated_passages, severity, vector_links
 from tiered_etl.llm.stored import stored
 from tiered_etl.sources.tables import read_table
 
 KEPT_FROM = 0.3
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.4
 TOKEN_LIMIT = 4096
 
 
@@ -52,3 +52,22 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     counted = read_table(spark, tables, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                                                             prefix_counts.prefix_counter(model)(F.col("text")).alias("counts"))
     return counted.select("doc_id", "n_bytes", F.col("counts.n_tokens").alias("n_tokens"), (F.col("counts.n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, each with its smallest doc_id as the one to keep."""
+    found = near_duplicates.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, similarity=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def embedding_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of a cosine of 0.95 or more with others: how many, and the smallest vec_id of the group as the one to keep."""
+    found = vector_links.vector_links(read_table(spark, tables, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that repeat 50 or more words of an earlier one, and a digest of what is left without them."""
+    cut = repeated_passages.without_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("cut.text", F.lit("")), r"[ \t-\r]+", " "))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
