@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiered_etl.llm import byte_bpe, near_duplicates, prefix_counts, quality_score, repeated_passages, severity, vector_links
+from tiered_etl.llm import benchmark_overlap, byte_bpe, licences, near_duplicates, prefix_counts, quality_score, repeated_passages, severity, shards, vector_links
 from tiered_etl.llm.stored import stored
 from tiered_etl.sources.tables import read_table
 
 KEPT_FROM = 0.3
 TOXIC_FROM = 0.4
 TOKEN_LIMIT = 4096
+SHARDS = 40
 
 
 def held_out(doc_id: str) -> Column:
@@ -71,3 +72,23 @@ def document_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     cut = repeated_passages.without_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("cut.text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document the benchmark items it gives away, the greatest share of an item that it covers, and whether there is any."""
+    documents = read_table(spark, tables, "documents")
+    found = benchmark_overlap.benchmark_overlap(documents, read_table(spark, tables, "benchmark"))
+    items = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("coverage"))
+    return documents.select("doc_id").join(items, "doc_id", "left").select(
+        "doc_id", F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"), F.coalesce("coverage", F.lit(0.0)).alias("coverage"), F.col("coverage").isNotNull().alias("contaminated"))
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence that each document is, or that its lines name."""
+    return licences.licences_in(read_table(spark, tables, "documents"), licences.known_licences(spark))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's shard and slot, with shards of nearly equal bytes."""
+    found = shards.sharded(read_table(spark, tables, "documents"), SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
