@@ -15,7 +15,7 @@ def connected(links: DataFrame) -> DataFrame:
     nothing changes.  The links of a round are written to the shared checkpoint folder.
     """
     one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("id"), F.least(one, other).alias("component")).where("id != component").distinct()
+    edges = stored(links.select(F.greatest(one, other).alias("id"), F.least(one, other).alias("component")).where("id != component").distinct(), "links")
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("component").alias("id"), F.col("id").alias("component")))

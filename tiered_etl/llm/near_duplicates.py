@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tiered_etl.llm.components import connected
+from tiered_etl.llm.id_filter import among
 from tiered_etl.llm.runs import by_key, in_block_pairs, whole_runs
 from tiered_etl.llm.slices import text_slices
 from tiered_etl.llm.stored import stored
@@ -108,10 +109,10 @@ def padded(sketches: pa.Array) -> np.ndarray:
 
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links that join whatever may be similar into one family, from the inverted lists of retained numbers."""
-    posted = sets.select(F.explode("listed").alias("value"), "doc_id", "n_shingles", "sketch", "listed")
+    posted = sets.select(F.explode("listed").alias("value"), "doc_id")
     lengths = posted.groupBy("value").count().where("count > 1")
-    met = posted.join(lengths, "value")
-    pairs = F.transform(F.array_remove("listed", F.col("value")), lambda other: F.xxhash64(F.least(other, "value"), F.greatest(other, "value")))
+    met = posted.join(lengths, "value").join(sets, "doc_id")
+    pairs = F.transform(F.filter("listed", lambda other: other > F.col("value")), lambda other: F.xxhash64("value", other))
     met = met.select(F.explode(F.when(F.col("count") > LONG_LIST, pairs).otherwise(F.array("value"))).alias("value"), "doc_id", "n_shingles", "sketch")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,7 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             pairs = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["one", "other"])
 
-    return by_key(met, "value").mapInArrow(link, "one long, other long").distinct()
+    return by_key(met, "value").mapInArrow(link, "one long, other long")
 
 
 def exact_links(members: DataFrame, similarity: float) -> DataFrame:
@@ -177,7 +178,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
         for column in columns:
             yield pa.array([shingle_set(t, shingle_words).tobytes() for texts in text_slices(column) for t in texts], pa.binary())
 
-    members = stored(documents.join(families, "doc_id").select("family", "doc_id", shingles("text").alias("shingles")), "families")
+    members = stored(documents.where(among(families.select("doc_id"))(F.col("doc_id"))).join(families, "doc_id").select("family", "doc_id", shingles("text").alias("shingles")), "families")
     members = members.withColumn("n_shingles", F.octet_length("shingles") / 8)
     joined = connected(exact_links(members, similarity)).toDF("first_id", "component")
     first = distinct.select("digest", F.col("doc_id").alias("first_id")).join(joined, "first_id", "left")

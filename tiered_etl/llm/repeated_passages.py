@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tiered_etl.llm.fm_index import FMIndex
+from tiered_etl.llm.id_filter import among
 from tiered_etl.llm.runs import by_key, in_block_pairs, whole_runs
 from tiered_etl.llm.slices import text_slices
 from tiered_etl.llm.stored import stored
@@ -91,7 +92,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     distinct = stored(distinct.select("anchor", "digest", "c.*"), "distinct-contexts")
     differing = distinct.join(distinct.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
     wanted = differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "first", "windows")).alias("wanted"))  # at most a document's own
-    indexed = texts.join(wanted, "doc_id").select("doc_id", F.explode(with_words("text", "wanted")).alias("c")).select("doc_id", "c.*")
+    wanted = stored(wanted, "wanted-contexts")
+    indexed = texts.where(among(wanted.select("doc_id"))(F.col("doc_id"))).join(wanted, "doc_id").select("doc_id", F.explode(with_words("text", "wanted")).alias("c")).select("doc_id", "c.*")
     indexed = stored(indexed, "indexed-contexts")
     dealt = in_block_pairs(indexed, "anchor", "digest", F.octet_length("words") / 8, WORDS_PER_TASK)
     dealt = by_key(dealt.select("anchor", "one", "other", "digest", "doc_id", "words"), "anchor", "one", "other")
@@ -137,6 +139,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     A word goes if a run of WINDOW words around it also starts in a document with a smaller doc_id.  A null text stays
     null, and a row without a doc_id stays as it is.
     """
-    spans = repeated_spans(documents).toDF("_id", "_spans")
-    joined = documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("cut", cut_spans("text", "_spans")).drop("_id", "_spans")
+    spans = stored(repeated_spans(documents), "spans").toDF("_id", "_spans")
+    may_have = F.coalesce(among(spans.select("_id"))(F.col("doc_id")), F.lit(False))
+    joined = documents.where(may_have).join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    joined = joined.unionAll(documents.where(~may_have).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
+    return joined.withColumn("cut", cut_spans("text", "_spans")).drop("_spans")
