@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from tiered_etl.plans import profiles
 from tiered_etl.plans.silver import silver_trips
 from tiered_etl.sources.tables import trip_records

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_result
-from conftest import data_root
+from helpers import data_root
 from tiered_etl.plans import checks, lines, profiles, reports, silver, stored
 from tiered_etl.plans import reference_sql as ref
 

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from tiered_etl.plans.checks import check_counters
 from tiered_etl.plans.reports import latest_runs, parsed_reports
 from tiered_etl.sources.tables import trip_records

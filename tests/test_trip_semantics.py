@@ -111,7 +111,7 @@ def test_mean_rounding_on_many_values_has_no_double_rounding(spark):
 
 def test_gold_tables_from_one_scan_equal_separate_ones(spark):
     import os
-    from conftest import data_root
+    from helpers import data_root
     from tiered_etl.operators.marts import summarize_many
     from tiered_etl.plans.silver import silver_trips
     from tiered_etl.trips import GOLD_MARTS

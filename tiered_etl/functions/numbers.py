@@ -4,7 +4,8 @@ Amounts arrive as doubles that were written with at most six decimal places.
 Summing doubles drifts, and rounding a double mean disagrees between engines
 (1.005 may become 1.00 or 1.01).  These helpers take each value as the decimal
 it was written with, aggregate exactly, and round half up only at the end.
-NaN and infinite values cannot be represented as decimals and are left out.
+NaN and infinite values cannot be represented as decimals and are left out; a
+finite value too large for the decimal is an error, never left out silently.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type a measure is aggregated in: up to 10^22 with six places.
-EXACT_TYPE = "decimal(28,6)"
+# Decimal type a measure is aggregated in: up to 10^32 with six places.
+EXACT_TYPE = "decimal(38,6)"
 # Scale of EXACT_TYPE, used to turn a decimal sum into an integer count of units.
 EXACT_SCALE = 6
+# From here on a double has no decimal places, so a mean needs no exact rounding.
+WHOLE_ABOVE = 10**16
 
 
 def exact(c: Column | str) -> Column:
     """The double as the decimal it was written with; NULL for NaN, infinity or NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(EXACT_TYPE)
+    amount = c.cast("double")
+    finite = F.abs(amount) < F.lit(float("inf"))
+    error = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), amount.cast("string"))).cast(EXACT_TYPE)
+    return F.when(finite, F.coalesce(c.try_cast(EXACT_TYPE), error))
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -49,10 +55,12 @@ def round_mean(total: Column | str, count: Column | str, places: int = 2) -> Col
     """
     total = F.col(total) if isinstance(total, str) else total
     count = F.col(count) if isinstance(count, str) else count
-    units = (F.abs(total) * F.lit(10**EXACT_SCALE)).cast("decimal(38,0)")
+    small = F.abs(total) < F.lit(WHOLE_ABOVE)
+    units = (F.when(small, F.abs(total)).cast("decimal(28,6)") * F.lit(10**EXACT_SCALE)).cast("decimal(38,0)")
     n = count.cast("decimal(20,0)")
     num = units * F.lit(2 * 10**places) + n * F.lit(10**EXACT_SCALE)
     den = n * F.lit(2 * 10**EXACT_SCALE)
     quotient = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
     value = quotient.cast("double") / F.lit(float(10**places))
-    return F.when(count > 0, F.when(total < 0, -value).otherwise(value))
+    exactly = F.when(total < 0, -value).otherwise(value)
+    return F.when(count > 0, F.when(small, exactly).otherwise(total.cast("double") / count))

@@ -189,27 +189,23 @@ def silver_rows_of(bronze: DataFrame) -> DataFrame:
     return enrich(latest_versions(valid_rows(bronze), batch=BATCH_DIR), extra=[BATCH_DIR])
 
 
-def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence,
-                     rows_bound: int | None = None) -> dict:
+def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence) -> dict:
     """Replace the quarantine of `batches` with their rejected rows; stored rows per batch."""
     rejected = quality.rejected(bronze, TRIP_RULES)
     return replace_batches(spark, rejected.select(BATCH_DIR, *QUARANTINE_SCHEMA.fieldNames()),
-                           layout.quarantine, batches, BATCH_DIR, rows_bound=rows_bound)
+                           layout.quarantine, batches, BATCH_DIR)
 
 
 def write_reports(spark: SparkSession, counters: dict, layout: Layout, batches: Sequence) -> None:
     """Replace the validation report of `batches`: one JSON record of twelve counters each."""
     rows = [(b, *[int(counters[b][c]) for c in VALIDATION_COLUMNS]) for b in batches]
     schema = StructType([StructField(BATCH_DIR, DateType(), True), *REPORT_SCHEMA.fields])
-    replace_batches(spark, spark.createDataFrame(rows, schema), layout.reports, batches, BATCH_DIR, fmt="json",
-                    rows_bound=1)
+    replace_batches(spark, spark.createDataFrame(rows, schema), layout.reports, batches, BATCH_DIR, fmt="json")
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, layout: Layout, batches: Sequence,
-                 rows_bound: int | None = None) -> dict:
+def write_silver(spark: SparkSession, silver: DataFrame, layout: Layout, batches: Sequence) -> dict:
     """Replace the silver of `batches`, partitioned by route date then vendor; stored rows per batch."""
-    return replace_batches(spark, silver, layout.silver, batches, BATCH_DIR, SILVER_PARTITIONS,
-                           rows_bound=rows_bound)
+    return replace_batches(spark, silver, layout.silver, batches, BATCH_DIR, SILVER_PARTITIONS)
 
 
 def read_silver(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
@@ -230,7 +226,7 @@ def read_reports(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
     return read_layer(spark, layout.reports, REPORT_SCHEMA, (), batch, fmt="json")
 
 
-def write_gold(spark: SparkSession, layout: Layout, batches: Sequence, rows_bound: int | None = None) -> dict:
+def write_gold(spark: SparkSession, layout: Layout, batches: Sequence) -> dict:
     """Rebuild the four gold tables of `batches` from stored silver; stored rows per table and batch.
 
     Reading a batch that has no stored silver is an error.
@@ -246,7 +242,7 @@ def write_gold(spark: SparkSession, layout: Layout, batches: Sequence, rows_boun
 
     def build(name: str) -> dict:
         return replace_batches(spark, tables[name], layout.gold(name), batches, BATCH_DIR,
-                               list(marts[name].partition_by), rows_bound=rows_bound)
+                               list(marts[name].partition_by))
     try:
         return for_each_batch(list(marts), build, len(marts))
     finally:
@@ -298,23 +294,21 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
         for b in chosen:
             counters.setdefault(b, {c: 0 for c in COUNTER_COLUMNS})
             results[b] = {"ingestion_date": b, **{c: int(counters[b][c]) for c in COUNTER_COLUMNS}}
-        # No output folder of a batch can hold more rows than the batch read.
-        bound = max([results[b]["records_read"] for b in chosen], default=0)
 
         if "validation" in stages:
             def validate():
-                writes = [lambda: write_quarantine(spark, cached, layout, chosen, bound),
+                writes = [lambda: write_quarantine(spark, cached, layout, chosen),
                           lambda: write_reports(spark, counters, layout, chosen)]
                 for_each_batch(writes, lambda w: w(), len(writes))
             step("validation", validate)
             run["outputs"].update({"quarantine": layout.quarantine, "validation_report": layout.reports})
         if "transformation" in stages:
             silver = silver_rows_of(cached)
-            for b, n in step("transformation", lambda: write_silver(spark, silver, layout, chosen, bound)).items():
+            for b, n in step("transformation", lambda: write_silver(spark, silver, layout, chosen)).items():
                 results[b]["silver_rows"] = n
             run["outputs"]["silver"] = layout.silver
         if "gold" in stages:
-            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen, bound), GOLD_RETRIES))
+            gold = step("gold", lambda: retry(lambda: write_gold(spark, layout, chosen), GOLD_RETRIES))
             for name, per_batch in gold.items():
                 for b, n in per_batch.items():
                     results[b][f"{name}_rows"] = n
@@ -322,7 +316,7 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
         run["status"] = "succeeded"
     except Exception:
         run["status"] = "failed"
-        run["error"] = traceback.format_exc(limit=5)[-4000:]
+        run["error"] = traceback.format_exc()
         raise
     finally:
         cached.unpersist()

@@ -18,10 +18,8 @@ from tiered_etl.sources.tables import trip_records
 from tiered_etl.functions.times import utc_date
 from tiered_etl.trips import BATCH, BRONZE_COLUMNS, DROPOFF, PICKUP, TRIP_KEY
 
-# Relative standard deviation of the HyperLogLog++ sketch behind approximate distinct counts.
-APPROX_RSD = 0.01
-# Groups whose sketch estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Binary logarithm of the values that the sketch behind approximate distinct counts holds.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
 # Plausibility limits for valid trips: average speed in miles per hour and duration in minutes.
@@ -108,23 +106,16 @@ def fare_per_mile_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Per group of `keys`: `rows` (exact) and `approx_distinct` of the non-NULL `column` values.
 
-    Every group gets a HyperLogLog++ estimate.  Groups estimated below
-    EXACT_BELOW are recounted exactly from their own rows only, so small groups
-    are exact while large groups never shuffle their distinct values.
+    One theta sketch per group, exact as long as it holds all values and within about 1% beyond.  Sketches merge
+    map-side, so a large group never shuffles its values.
     """
-    approx = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                   F.approx_count_distinct(column, APPROX_RSD).alias("_est"))
-    small = approx.filter(F.col("_est") < EXACT_BELOW).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact_counts = (df.join(small, cond, "left_semi").groupBy(*keys)
-                    .agg(F.countDistinct(column).alias("_exact"))
-                    .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact"))
-    joined = approx.join(exact_counts, [approx[k].eqNullSafe(exact_counts[f"_e_{k}"]) for k in keys], "left")
-    return joined.select(*keys, "rows", F.coalesce("_exact", "_est").cast("bigint").alias("approx_distinct"))
+    value = F.concat(F.lit("x"), F.col(column))  # the sketch skips empty text, which counts as a value here
+    sketch = F.theta_sketch_agg(value, SKETCH_SIZE)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def distinct_trips_per_zone_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and approximately distinct trip ids per batch and pickup zone (exact below 100)."""
+    """Rows and approximately distinct trip ids per batch and pickup zone."""
     counts = approx_distinct(trip_records(spark, root), [BATCH, "pickup_zone"], TRIP_KEY)
     return counts.withColumnRenamed("approx_distinct", "approx_trips")
 

@@ -43,7 +43,9 @@ def qualifying(reports: DataFrame, prefix: str = REPORT_PREFIX, path: str = "rep
                body: str = "body") -> DataFrame:
     """Reports whose file name matches and whose body is one JSON object, with a parsed `_doc`."""
     ok_name = file_name(F.col(path)).rlike(name_pattern(prefix))
-    ok_body = F.json_object_keys(F.col(body)).isNotNull()
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    nothing_after = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), F.col(body), F.lit("}")))) == 1
+    ok_body = F.json_object_keys(F.col(body)).isNotNull() & one_value & nothing_after
     return (reports.filter(ok_name & ok_body)
             .withColumn("_doc", F.from_json(F.col(body), BODY_SCHEMA)))
 

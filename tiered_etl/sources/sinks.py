@@ -3,21 +3,17 @@
 Layout: `<layer root>/batch=YYYY-MM-DD/<partition dirs>/part-*.parquet`.
 
 `replace_batches` writes all batches of a run in one Spark job with dynamic
-partition overwrite, so only the batch folders present in the output are
-replaced and other batches are never touched.  Dynamic overwrite replaces
-leaf partitions only, so on a rerun the stored leaf folders of each batch are
-listed and compared with the leaves the new rows produce; a batch where some
-stored leaf would survive is first replaced by an empty write (Spark's static
-overwrite of that folder).  This keeps a rerun from leaving stale route dates
-or vendors behind.  A batch that ends up with no rows still gets an empty,
-readable output.
-
-Before writing, rows are spread by output folder: one small aggregate counts
-the rows of each folder (bounded by the number of folders written), and a
-folder with more than ROWS_PER_FILE rows is salted into several files written
-by different tasks.  A vendor with a third of the day's trips is therefore
-split across tasks, while small folders still get one file each.  When the
-caller knows no batch holds more than ROWS_PER_FILE rows, the count is skipped.
+partition overwrite, so other batches are never touched.  Dynamic overwrite
+replaces leaf partitions only, so a batch that is stored already is first
+replaced by an empty output: no stale route dates or vendors survive a rerun.
+A run stopped in between leaves the batch empty until it is run again.
+
+Before writing, Spark rebalances the rows by output folder: it joins small
+folders into one task and splits a large one by its size, whatever its rows
+hold.  Row counts are those of the stored files.
+
+A folder name can't tell empty text from a missing value, so text columns that
+name folders are stored in the files as well and restored from there.
 
 Layers are read back with a declared schema, so partition values keep their
 declared types ('0042' stays text) and are never inferred.
@@ -26,23 +22,16 @@ declared types ('0042' stays text) and are never inferred.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 BATCH_DIR = "batch"
-# Folder name Spark gives a NULL (or empty) partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Batch folders cleared or filled at the same time.
 DEFAULT_PARALLELISM = 8
-# Target rows per written file; larger output folders are split into several files.
-ROWS_PER_FILE = 1_000_000
 
 
 def batch_path(root: str, batch: dt.date | str) -> str:
@@ -61,30 +50,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def stored_leaves(spark: SparkSession, root: str, batch, partition_by: Sequence[str]) -> set[tuple]:
-    """Partition values of the leaf folders stored under one batch folder (a metadata listing)."""
-    leaves = {()}
-    for column in partition_by:
-        found = set()
-        for prefix in leaves:
-            folder = batch_path(root, batch) + "".join(f"/{c}={v}" for c, v in zip(partition_by, prefix))
-            hadoop_path, fs = _file_system(spark, folder)
-            if not fs.exists(hadoop_path):
-                continue
-            for status in fs.listStatus(hadoop_path):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{column}="):
-                    found.add(prefix + (name[len(column) + 1:],))
-        leaves = found
-    return {tuple(None if v == NULL_PARTITION else unquote(v) for v in leaf) for leaf in leaves}
-
-
-def _leaf_value(value) -> str | None:
-    if value is None or value == "":
-        return None
-    return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
-
-
 def stored_batches(spark: SparkSession, root: str) -> list[dt.date]:
     """Batches with a folder under `root`, ascending (a listing of the layer's top folder)."""
     hadoop_path, fs = _file_system(spark, root)
@@ -116,81 +81,51 @@ def _empty_write(spark: SparkSession, schema: StructType, root: str, batch, part
 
 def replace_batches(spark: SparkSession, df: DataFrame, root: str, batches: Sequence, batch_column: str,
                     partition_by: Sequence[str] = (), fmt: str = "parquet",
-                    parallelism: int = DEFAULT_PARALLELISM, rows_bound: int | None = None,
-                    whole_batch: bool = True) -> dict:
+                    parallelism: int = DEFAULT_PARALLELISM, whole_batch: bool = True) -> dict:
     """Replace the folders of `batches` under `root` with the rows of `df`, in one write job.
 
     `df` holds `batch_column` (stored as the batch folder) and the data columns;
-    rows of other batches are left out.  `rows_bound`, when known, is an upper
-    bound on the rows of any one batch.  With `whole_batch` false, only the leaf
+    rows of other batches are left out.  With `whole_batch` false, only the leaf
     partitions present in the new rows are replaced and stored leaves the rows
     no longer produce are kept (plain dynamic partition overwrite).  Returns the
-    rows written per batch, counted by an Observation on the write itself.
+    rows stored per batch.
     """
     batches = list(batches)
     data = df.withColumnRenamed(batch_column, BATCH_DIR) if batch_column != BATCH_DIR else df
     data = data.filter(F.col(BATCH_DIR).isin(batches))
     data_schema = StructType([f for f in data.schema.fields if f.name != BATCH_DIR])
     layout = [BATCH_DIR, *partition_by]
-    existing = [b for b in batches if path_exists(spark, batch_path(root, b))] if whole_batch else []
-    if existing:
-        # A rerun: find the batches where some stored leaf folder would not be rewritten.
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        new_leaves: dict = {}
-        for row in data.select(*layout).distinct().collect():
-            new_leaves.setdefault(row[0], set()).add(tuple(_leaf_value(v) for v in row[1:]))
-        stale = [b for b in existing
-                 if stored_leaves(spark, root, b, partition_by) - new_leaves.get(b, set())]
-        for_each_batch(stale, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
-    seen = Observation(f"rows_{uuid.uuid4().hex}")
-    counted = data.observe(seen, *[F.count_if(F.col(BATCH_DIR) == F.lit(b)).alias(f"b{i}")
-                                   for i, b in enumerate(batches)])
-    (spread_by_folder(counted, layout, rows_bound=rows_bound).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).format(fmt).save(root))
-    try:
-        written = seen.get
-        rows = {b: int(written.get(f"b{i}", 0)) for i, b in enumerate(batches)}
-    except Exception:
-        # No metrics come back from a write without rows; count what was stored instead.
-        counts = {}
-        if path_exists(spark, root):
-            stored = read_layer(spark, root, data_schema, partition_by, fmt=fmt).filter(F.col(BATCH_DIR).isin(batches))
-            counts = {r[BATCH_DIR]: r["n"] for r in
-                      stored.groupBy(BATCH_DIR).agg(F.count(F.lit(1)).alias("n")).collect()}
-        rows = {b: int(counts.get(b, 0)) for b in batches}
-    missing = [b for b in batches if rows[b] == 0 and not path_exists(spark, batch_path(root, b))]
-    for_each_batch(missing, lambda b: _empty_write(spark, data_schema, root, b, partition_by, fmt), parallelism)
-    if existing:
-        data.unpersist()
-    return rows
-
-
-def spread_by_folder(df: DataFrame, folder_columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE,
-                     rows_bound: int | None = None) -> DataFrame:
-    """Repartition so each output folder is written by ceil(rows / rows_per_file) tasks.
-
-    The per-folder counts come from one partial aggregate; the folder table is
-    broadcast because its size is the number of folders being written.  When
-    `rows_bound` shows that no folder can exceed `rows_per_file`, the count is
-    skipped and each folder goes to one task.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows_bound is not None and rows_bound <= rows_per_file:
-        return df.repartition(parts, *[F.col(c) for c in folder_columns])
-    sizes = (df.groupBy(*folder_columns).agg(F.count(F.lit(1)).alias("_rows"))
-             .select(*[F.col(c).alias(f"_f_{c}") for c in folder_columns],
-                     F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files")))
-    cond = [df[c].eqNullSafe(sizes[f"_f_{c}"]) for c in folder_columns]
-    salted = (df.join(F.broadcast(sizes), cond, "left")
-              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_files"), F.lit(1)))))
-    return (salted.repartition(parts, *[F.col(c) for c in folder_columns], F.col("_salt"))
-            .select(*df.columns))
+    kept = data.withColumns({stored_text(c): F.col(c) for c in text_folders(data_schema, partition_by)})
+    kept_schema = StructType([f for f in kept.schema.fields if f.name != BATCH_DIR])
+    if whole_batch:
+        stored = [b for b in batches if path_exists(spark, batch_path(root, b))]
+        for_each_batch(stored, lambda b: _empty_write(spark, kept_schema, root, b, partition_by, fmt), parallelism)
+    (kept.hint("rebalance", *layout).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*layout).format(fmt).save(root))
+    missing = [b for b in batches if not path_exists(spark, batch_path(root, b))]
+    for_each_batch(missing, lambda b: _empty_write(spark, kept_schema, root, b, partition_by, fmt), parallelism)
+    if not batches:
+        return {}
+    written = read_layer(spark, root, data_schema, partition_by, fmt=fmt).filter(F.col(BATCH_DIR).isin(batches))
+    counts = {r[0]: r[1] for r in written.groupBy(BATCH_DIR).count().collect()}
+    return {b: counts.get(b, 0) for b in batches}
+
+
+def text_folders(schema: StructType, partition_by: Sequence[str]) -> list[str]:
+    """Folder columns that hold text."""
+    return [c for c in partition_by if isinstance(schema[c].dataType, StringType)]
+
+
+def stored_text(column: str) -> str:
+    """Name under which a folder column's text is stored in the files."""
+    return f"{column}_text"
 
 
 def layer_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
     """Schema for reading a layer: data columns, the partition columns, then `batch`."""
     by_name = {f.name: f for f in schema.fields}
     data = [f for f in schema.fields if f.name not in partition_by]
+    data += [StructField(stored_text(c), StringType(), True) for c in text_folders(schema, partition_by)]
     parts = [by_name[c] for c in partition_by]
     return StructType(data + parts + [StructField(BATCH_DIR, DateType(), True)])
 
@@ -200,4 +135,6 @@ def read_layer(spark: SparkSession, root: str, schema: StructType, partition_by:
     """Stored rows of one batch or all batches, with declared types; a missing batch is an error."""
     path = batch_path(root, batch) if batch is not None else root
     reader = spark.read.schema(layer_schema(schema, partition_by)).option("basePath", root.rstrip("/"))
-    return reader.format(fmt).load(path)
+    rows = reader.format(fmt).load(path)
+    texts = text_folders(schema, partition_by)
+    return rows.withColumns({c: F.col(stored_text(c)) for c in texts}).drop(*map(stored_text, texts))
