@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tiered_etl.llm.slices import text_slices
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 QUEUED_ABOVE = 200  # bytes of a piece from which on a queue finds the next merge sooner than a search
 NONE = 1 << 30
 

@@ -22,8 +22,8 @@ from pyspark.sql.types import StringType
 
 from tiered_etl.llm.slices import text_slices
 
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 300_000
 SPACE = "▁"
 
 
