@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 
 def text_slices(column: pa.Array, most: int = SLICE_CHARS) -> Iterator[list[str]]:
