@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tiered_etl.llm.fm_index import FMIndex
 from tiered_etl.llm.id_filter import among
@@ -29,7 +29,7 @@ WINDOW = 50
 ANCHOR = 8
 WORDS_PER_TASK = 2_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-CONTEXT = StructType().add("anchor", "long").add("digest", "long").add("first", "integer").add("windows", "integer")
+CONTEXT = StructType().add("anchor", "long").add("digest", "long").add("windows", "integer").add("starts", ArrayType(IntegerType()))
 CONTEXT_WORDS = StructType().add("anchor", "long").add("digest", "long").add("words", "binary")
 
 
@@ -46,7 +46,7 @@ def contexts_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @F.arrow_udf(ArrayType(CONTEXT))
 def anchored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The contexts of each text, with a digest of their words."""
+    """The distinct contexts of each text: digest of their words, number of windows, and where they start."""
     for column in columns:
         parts, counts = [], [0]
         for text in (t for texts in text_slices(column) for t in texts):
@@ -54,11 +54,13 @@ def anchored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             anchors, first, windows = contexts_of(hashes)
             raw = hashes.tobytes()
             digests = [xxhash.xxh3_64_intdigest(raw[8 * a : 8 * (a + n + WINDOW - 1)]) for a, n in zip(first.tolist(), windows.tolist())]
-            parts.append((anchors, np.array(digests, np.uint64), first, windows))
-            counts.append(len(first))
-        anchors, digests, first, windows = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64),) * 4
-        values = pa.StructArray.from_arrays([pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                                            ["anchor", "digest", "first", "windows"])
+            digests, at, own, often = np.unique(np.array(digests, np.uint64), return_index=True, return_inverse=True, return_counts=True)
+            parts.append((anchors[at], digests, windows[at], often, first[np.argsort(own, kind="stable")]))
+            counts.append(len(at))
+        anchors, digests, windows, often, first = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64),) * 5
+        starts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(often.astype(np.int64))), pa.int32()), pa.array(first.astype(np.int32)))
+        values = pa.StructArray.from_arrays([pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)), pa.array(windows.astype(np.int32)), starts],
+                                            ["anchor", "digest", "windows", "starts"])
         yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), values)
 
 
@@ -88,7 +90,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     contexts = stored(texts.select("doc_id", F.explode(anchored("text")).alias("c")).select("doc_id", "c.*"), "contexts")
     shared = contexts.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
-    distinct = contexts.join(shared, "anchor").groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "first", "windows")).alias("c"))
+    distinct = contexts.join(shared, "anchor").groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", F.col("starts")[0].alias("first"), "windows")).alias("c"))
     distinct = stored(distinct.select("anchor", "digest", "c.*"), "distinct-contexts")
     differing = distinct.join(distinct.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
     wanted = differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "first", "windows")).alias("wanted"))  # at most a document's own
@@ -102,9 +104,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     earliest = earliest.select("anchor", "digest", F.aggregate(F.slice("e", 2, F.size("e")), F.col("e")[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))).alias("earliest"))
     first = distinct.select("anchor", "digest", F.col("doc_id").alias("first_doc")).join(earliest, ["anchor", "digest"], "left")
     held = contexts.join(first, ["anchor", "digest"])
-    whole = F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + WINDOW - 1).alias("end")))
-    starts = F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), F.col("first") + i)), lambda s: s.isNotNull())
-    some = F.transform(starts, lambda s: F.struct(s.cast("int").alias("start"), (s + WINDOW).cast("int").alias("end")))
+    whole = F.transform("starts", lambda s: F.struct(s.alias("start"), (s + F.col("windows") + WINDOW - 1).alias("end")))
+    repeated = F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), i)), lambda i: i.isNotNull())
+    some = F.flatten(F.transform("starts", lambda s: F.transform(repeated, lambda i: F.struct((s + i).cast("int").alias("start"), (s + i + WINDOW).cast("int").alias("end")))))
     spans = F.when(F.col("first_doc") < F.col("doc_id"), whole).otherwise(F.coalesce(some, F.array().cast("array<struct<start: int, end: int>>")))
     return held.select("doc_id", spans.alias("spans")).where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
