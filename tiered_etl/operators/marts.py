@@ -80,6 +80,22 @@ def summarize(df: DataFrame, mart: Mart, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(df, [*by, *mart.keys], mart.measures)
 
 
+def _grouping_sets(marts: Sequence[Mart], by: Sequence[str]) -> tuple[list[str], list[list[str]], list[int]]:
+    """All grouping columns of the marts, and each mart's own columns and `grouping_id`."""
+    columns = list(dict.fromkeys([*by, *[k for m in marts for k in m.keys]]))
+    sets = [[*by, *mart.keys] for mart in marts]
+    ids = [sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys) for keys in sets]
+    return columns, sets, ids
+
+
+def rows_behind(df: DataFrame, marts: Sequence[Mart], by: Sequence[str]) -> DataFrame:
+    """Per `by`, one column for each mart: the rows of `df` that its groups count, summed over the groups."""
+    columns, sets, ids = _grouping_sets(marts, by)
+    groups = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id(*columns).alias("_set"))
+    return groups.groupBy(*by).agg(*[F.sum(F.when(F.col("_set") == i, F.col("_rows"))).alias(m.name)
+                                     for m, i in zip(marts, ids)])
+
+
 def summarize_many(df: DataFrame, marts: Sequence[Mart],
                    by: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Several marts from one scan of `df`: the shared aggregate and {name: table}.
@@ -91,7 +107,7 @@ def summarize_many(df: DataFrame, marts: Sequence[Mart],
     writing several of them caches the shared aggregate, whose size is the
     total number of output rows.
     """
-    columns = list(dict.fromkeys([*by, *[k for m in marts for k in m.keys]]))
+    columns, sets, ids = _grouping_sets(marts, by)
     measures = list({(m.kind, m.column): m for mart in marts for m in mart.measures}.values())
     partial_names = {}
     partials = []
@@ -99,11 +115,9 @@ def summarize_many(df: DataFrame, marts: Sequence[Mart],
         slot = Measure(f"_{m.kind}_{m.column or 'rows'}", m.kind, m.column, m.places)
         partial_names[(m.kind, m.column)] = slot
         partials.extend(_partials(slot))
-    sets = [[*by, *mart.keys] for mart in marts]
     combined = df.groupingSets(sets, *columns).agg(*partials, F.grouping_id(*columns).alias("_set"))
     tables = {}
-    for mart, keys in zip(marts, sets):
-        set_id = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+    for mart, keys, set_id in zip(marts, sets, ids):
         rows = combined.filter(F.col("_set") == F.lit(set_id))
         finals = []
         for m in mart.measures:

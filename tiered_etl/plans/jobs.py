@@ -266,15 +266,16 @@ def read_runs(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stages: Sequence[str] = (
         "validation", "transformation", "gold"), batches: Sequence | None = None, command: str = "run-pipeline",
-        run_id: str | None = None) -> list[dict]:
+        run_id: str | None = None, earlier_steps: Sequence[tuple[str, float]] = ()) -> list[dict]:
     """Run the phases over every batch (or `batches`) and return one counter dict per batch.
 
     `stages` selects which outputs are written: "validation" (quarantine and
     report), "transformation" (silver) and "gold".  The parsed bronze is persisted
     once and released at the end; the run record is appended even on failure.
+    `earlier_steps` (name, seconds) came before this job and are recorded with it.
     """
     run = {"run_id": run_id or uuid.uuid4().hex, "command": command, "status": "running",
-           "start_time": time.time(), "steps": [], "batches": [], "outputs": {}}
+           "start_time": time.time() - sum(seconds for _, seconds in earlier_steps), "steps": list(earlier_steps), "batches": [], "outputs": {}}
     cached = bronze.persist(StorageLevel.MEMORY_AND_DISK)
     results: dict = {}
 
@@ -334,9 +335,14 @@ def rebuild_gold(spark: SparkSession, layout: Layout, batches: Sequence | None =
     """
     chosen = stored_batches(spark, layout.silver) if batches is None else sorted(set(batches))
     write_gold(spark, layout, chosen)
+    return gold_summary(spark, layout, chosen)
+
+
+def gold_summary(spark: SparkSession, layout: Layout, batches: Sequence) -> DataFrame:
+    """Per batch and gold table, the stored row count and the sum of its trip counts."""
     result = None
     for mart in GOLD_MARTS:
-        stored = read_gold(spark, layout, mart.name).filter(F.col(BATCH_DIR).isin(chosen))
+        stored = read_gold(spark, layout, mart.name).filter(F.col(BATCH_DIR).isin(list(batches)))
         summary = stored.groupBy(F.col(BATCH_DIR).alias("ingestion_date")).agg(
             F.count(F.lit(1)).alias("rows"), F.sum("trip_count").cast("bigint").alias("trips"))
         summary = summary.select("ingestion_date", F.lit(mart.name).alias("table_name"), "rows", "trips")

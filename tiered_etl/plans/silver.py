@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiered_etl.operators.marts import summarize, summarize_many
+from tiered_etl.operators.marts import Mart, count_rows, rows_behind, summarize
 from tiered_etl.plans.checks import valid_rows
 from tiered_etl.sources.tables import trip_records
 from tiered_etl.functions.times import utc_date, utc_hour
@@ -109,18 +109,10 @@ def payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch, the silver row count beside each gold table's summed trip counts.
-
-    The four gold tables come from one grouping-sets aggregate over the
-    deduplicated silver; the joins are between per-batch aggregates.
-    """
-    silver = silver_trips(spark, root)
-    result = silver.groupBy(BATCH).agg(F.count(F.lit(1)).alias("silver_rows"))
-    _, tables = summarize_many(silver, GOLD_MARTS, by=[BATCH])
-    for name, column in [("daily_vendor_revenue", "vendor_trips"), ("zone_distance_summary", "zone_trips"),
-                         ("pickup_hour_trends", "hour_trips"), ("payment_type_summary", "payment_trips")]:
-        per_batch = tables[name].groupBy(BATCH).agg(F.sum("trip_count").alias(column))
-        result = result.join(per_batch, BATCH, "left")
-    return result.select(BATCH, "silver_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                                 for c in ["vendor_trips", "zone_trips", "hour_trips",
-                                                           "payment_trips"]])
+    """Per batch, the silver row count beside each gold table's summed trip counts, from one aggregate."""
+    whole_batch = Mart("silver_rows", [], [count_rows("trip_count")])
+    rows = rows_behind(silver_trips(spark, root), [whole_batch, *GOLD_MARTS], by=[BATCH])
+    return rows.select(BATCH, "silver_rows", F.col("daily_vendor_revenue").alias("vendor_trips"),
+                       F.col("zone_distance_summary").alias("zone_trips"),
+                       F.col("pickup_hour_trends").alias("hour_trips"),
+                       F.col("payment_type_summary").alias("payment_trips"))
