@@ -163,6 +163,18 @@ def test_licences_by_canonical_text(spark):
     assert found == {0: (None, []), 1: (None, []), 2: ("MIT", []), 3: (None, ["Apache-2.0"]), 4: (None, []), 5: ("MIT", ["MIT"]), 6: (None, [])}
 
 
+def test_long_licences_are_known_whole(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = []
+    for name in names:
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            texts.append(file.read().replace("\n", "\r\n"))
+    texts.append(texts[0].split("APPENDIX")[0])
+    found = licences.licences_in(documents(spark, texts), licences.known_licences(spark)).collect()
+    assert {r.doc_id: r.license_id for r in found} == dict(enumerate([*names, "Apache-2.0"]))
+
+
 def test_quality_is_learnt_from_statistics(spark):
     draw = random.Random(7)
     texts = [" ".join(prose(draw, draw.randint(5, 80))) for _ in range(400)]

@@ -6,6 +6,9 @@ several.  A digest of a whole text, and of each of its lines, is joined to those
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ NAMES = {
 }
 #: Wordings of notices around a name (an article before it is left out of the canonical form).
 NOTICES = ["{}", "Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "This work is licensed under {}", "This project is licensed under {}"]
-#: Whole licence texts.
+#: Short licence texts; the longer ones are files in licence_texts, named by identifier and, after a "+", by wording.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -64,10 +67,18 @@ def digest_of_all(lines: Column) -> Column:
     return F.sha2(F.trim(F.translate(lines, "\n", " ")), 256)
 
 
+def usual_forms(text: str) -> set[str]:
+    """The text with and without the advice after its terms, and with and without numbers before its clauses."""
+    ends = {text, re.sub(r"(END OF TERMS AND CONDITIONS).*", r"\1", text, flags=re.S)}
+    return ends | {re.sub(r"(?m)^ *\d\. ", "", t) for t in ends}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """license_id and text of the texts and notices listed above."""
+    """license_id and text of the known licence texts, in their usual forms, and of the notices listed above."""
+    stored = [(f.name.removesuffix(".txt").split("+")[0], f.read_text("utf-8")) for f in files(__package__).joinpath("licence_texts").iterdir()]
+    texts = [(i, form) for i, text in [*TEXTS.items(), *stored] for form in usual_forms(text)]
     notices = [(i, n.format(name)) for i, names in NAMES.items() for name in names for n in NOTICES]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license_id string, text string")
+    return spark.createDataFrame([*texts, *notices], "license_id string, text string")
 
 
 def licences_in(documents: DataFrame, known: DataFrame) -> DataFrame:
