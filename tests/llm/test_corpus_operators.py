@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -175,6 +176,24 @@ def test_long_licences_are_known_whole(spark):
     assert {r.doc_id: r.license_id for r in found} == dict(enumerate([*names, "Apache-2.0"]))
 
 
+def test_licences_with_titles_and_copyright_statements(spark):
+    mit = licences.TEXTS["MIT"]  # the owners are made up
+    whole = ["MIT License\n\nCopyright (c) 2024 Jane Doe\n\n", "Copyright (c) Jane Doe\n\n", "The MIT License (MIT)\n\nCopyright Jane Doe Inc. and others\nAll rights reserved.\n\n", "© Jane Doe\n"]
+    lines = ["Copyright 2024 Acme. Licensed under the Apache License, Version 2.0.", "Copyright (c) Acme Inc. Apache License 2.0"]
+    found = licences.licences_in(documents(spark, [*(w + mit for w in whole), *(f"A story.\n{line}\nThe end." for line in lines)]), licences.known_licences(spark)).collect()
+    found = {r.doc_id: (r.license_id, r.notices) for r in found}
+    assert [found[i][0] for i in range(4)] == ["MIT"] * 4
+    assert [found[i] for i in (4, 5)] == [(None, ["Apache-2.0"])] * 2
+
+
+def test_licences_are_known_however_lines_are_broken(spark):
+    known = licences.known_licences(spark).where("length(text) > 500").collect()
+    texts = {(r.license_id, re.sub(r"(?mi)^\W*(copyright\W*(\(c\)|\[)|all rights reserved).*$", "", r.text)) for r in known}
+    broken = [(i, re.sub(r"\s+(?=copyright|\(c\)|©)|(?<=\bthe)\s+|(?<=\bversion)\s+", "\n", " ".join(text.split()), flags=re.I)) for i, text in texts]
+    found = {r.doc_id: r.license_id for r in licences.licences_in(documents(spark, [t for _, t in broken]), licences.known_licences(spark)).collect()}
+    assert found == {n: i for n, (i, _) in enumerate(broken)}
+
+
 def test_quality_is_learnt_from_statistics(spark):
     draw = random.Random(7)
     texts = [" ".join(prose(draw, draw.randint(5, 80))) for _ in range(400)]

@@ -1,6 +1,6 @@
 """Known licences in texts, by the digest of their canonical form.
 
-Canonical texts are in lower case, without copyright lines and punctuation, with one spelling for words that have
+Canonical texts are in lower case, without copyright statements and punctuation, with one spelling for words that have
 several.  A digest of a whole text, and of each of its lines, is joined to those of known licence texts and notices.
 """
 
@@ -52,14 +52,41 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 #: Equivalent spellings, as patterns over lower-case words, and the one that is kept.
-SPELLINGS = {r"\blicence": "license", r"\bsub-licen[cs]e": "sublicense", r"\bnon-": "non", r"\bversion |\bv(?=\d)": "", r"\bthe ": ""}
+SPELLINGS = {r"\blicence": "license", r"\bsub-licen[cs]e": "sublicense", r"\bnon-\s*": "non", r"\bversion\b|\bv(?=\d)": "", r"\bthe\b": ""}
+
+#: Titles above licence texts, besides the names and the first paragraphs of the files.
+TITLES = {
+    "Apache-2.0": ["Apache License\nVersion 2.0, January 2004\nhttps://www.apache.org/licenses/"],
+    "MIT": ["The MIT License (MIT)", "MIT License (MIT)", "The MIT License"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "BSD License"],
+}
+#: What follows "copyright" in the running text of licences, where a line may start with it.
+NO_OWNER = "also and are disclaimer doctrines holders? if in including interest law laws license licenses like line more notices? on or owners? ownership patent permission resulting similar software statements? then those treaty".split()
+
+
+def spelt(text: str) -> str:
+    text = text.lower()
+    for pattern, kept in SPELLINGS.items():
+        text = re.sub(pattern, kept, text)
+    return text
+
+
+def copyright_statement() -> str:
+    """A pattern of the statement at the start of a line, up to a notice on the same line or the line's end."""
+    starts = {spelt(n.format("")).strip() for n in NOTICES if n != "{}"} | {spelt(name) for names in NAMES.values() for name in names}
+    notice = "|".join(r"[^\p{L}\p{N}\n]+".join(re.findall(r"\w+", start)) for start in sorted(starts))
+    owned = rf"copyright\b(?![^\p{{L}}\p{{N}}\n]*(?:$|(?:{'|'.join(NO_OWNER)})\b))|\(c\)(?=[^\n]*\d{{4}})|©"
+    return rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:(?:{owned})[^\n]*?(?:$|[^\p{{L}}\p{{N}}\n]+(?=(?:{notice})\b))|all rights reserved[^\p{{L}}\p{{N}}\n]*$)"
 
 
 def canonical(text: Column) -> Column:
     """The text's lines in canonical form."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", "")
+    text = F.lower(text)
     for pattern, kept in SPELLINGS.items():
         text = F.regexp_replace(text, pattern, kept)
+    text = F.regexp_replace(text, copyright_statement(), "")
     return F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), r" ?\n\s*", "\n")
 
 
@@ -67,16 +94,20 @@ def digest_of_all(lines: Column) -> Column:
     return F.sha2(F.trim(F.translate(lines, "\n", " ")), 256)
 
 
-def usual_forms(text: str) -> set[str]:
-    """The text with and without the advice after its terms, and with and without numbers before its clauses."""
+def usual_forms(titles: list[str], text: str) -> set[str]:
+    """The text under each title and under none, with and without the advice after its terms and clause numbers."""
     ends = {text, re.sub(r"(END OF TERMS AND CONDITIONS).*", r"\1", text, flags=re.S)}
-    return ends | {re.sub(r"(?m)^ *\d\. ", "", t) for t in ends}
+    ends |= {re.sub(r"(?m)^ *\d\. ", "", t) for t in ends}
+    return {f"{title}\n{t}" for title in ["", *titles] for t in ends}
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """license_id and text of the known licence texts, in their usual forms, and of the notices listed above."""
-    stored = [(f.name.removesuffix(".txt").split("+")[0], f.read_text("utf-8")) for f in files(__package__).joinpath("licence_texts").iterdir()]
-    texts = [(i, form) for i, text in [*TEXTS.items(), *stored] for form in usual_forms(text)]
+    known = [(i, "", text) for i, text in TEXTS.items()]
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        title, text = file.read_text("utf-8").strip().split("\n\n", 1)
+        known.append((file.name.removesuffix(".txt").split("+")[0], title, text))
+    texts = [(i, form) for i, title, text in known for form in usual_forms([title, *NAMES[i], *TITLES.get(i, [])], text)]
     notices = [(i, n.format(name)) for i, names in NAMES.items() for name in names for n in NOTICES]
     return spark.createDataFrame([*texts, *notices], "license_id string, text string")
 
