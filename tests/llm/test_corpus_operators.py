@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiered_etl.llm import byte_bpe, licences, prefix_counts, quality_score, severity, shards
 from tiered_etl.llm.benchmark_overlap import benchmark_overlap, tiled_words
 from tiered_etl.llm.fm_index import FMIndex
-from tiered_etl.llm.near_duplicates import near_duplicates
+from tiered_etl.llm.near_duplicates import MEMBERS_PER_TASK, dealt_lists, near_duplicates
 from tiered_etl.llm.repeated_passages import without_repeats
 from tiered_etl.llm.vector_links import vector_links
 
@@ -96,6 +96,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(documents(spark, []).where("doc_id is not null")).count() == 0
 
 
+def test_no_task_gets_a_whole_long_list(spark):
+    n = 2 * MEMBERS_PER_TASK
+    sets = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(9).alias("n_shingles"), F.array(F.lit(7)).alias("listed"), F.lit(b"").alias("sketch"))
+    tasks = dealt_lists(sets).groupBy("value", "one", "other").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("docs")).collect()
+    assert len(tasks) == 10 and all(t.n == t.docs <= 1.1 * MEMBERS_PER_TASK for t in tasks)
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(spark):
     draw = random.Random(3)
     shared = [prose(draw, n) for n in (50, 70, 49, 400)]

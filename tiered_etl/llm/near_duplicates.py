@@ -30,7 +30,7 @@ from tiered_etl.llm.words import run_hashes, word_hashes
 
 SKETCH = 32
 LISTED = 8
-LONG_LIST = 2_000  # members from which on a list is dealt again by pairs of retained numbers
+MEMBERS_PER_TASK = 20_000  # of an inverted list
 SHINGLES_PER_TASK = 4_000_000
 
 
@@ -107,16 +107,18 @@ def padded(sketches: pa.Array) -> np.ndarray:
     return found
 
 
+def dealt_lists(sets: DataFrame) -> DataFrame:
+    """The inverted lists of retained numbers, with long ones in pairs of blocks, so that every two members meet."""
+    posted = sets.select(F.explode("listed").alias("value"), "doc_id")
+    dealt = in_block_pairs(posted, "value", "doc_id", F.lit(1), MEMBERS_PER_TASK)
+    return dealt.join(sets, "doc_id").select("value", "one", "other", "doc_id", "n_shingles", "sketch")
+
+
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links that join whatever may be similar into one family, from the inverted lists of retained numbers."""
-    posted = sets.select(F.explode("listed").alias("value"), "doc_id")
-    lengths = posted.groupBy("value").count().where("count > 1")
-    met = posted.join(lengths, "value").join(sets, "doc_id")
-    pairs = F.transform(F.filter("listed", lambda other: other > F.col("value")), lambda other: F.xxhash64("value", other))
-    met = met.select(F.explode(F.when(F.col("count") > LONG_LIST, pairs).otherwise(F.array("value"))).alias("value"), "doc_id", "n_shingles", "sketch")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_runs(batches):
+        for table, bounds in whole_runs(batches, 3):
             ids, counts = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles"))
             found = []
             for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
@@ -126,7 +128,7 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             pairs = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["one", "other"])
 
-    return by_key(met, "value").mapInArrow(link, "one long, other long")
+    return by_key(dealt_lists(sets), "value", "one", "other").mapInArrow(link, "one long, other long")
 
 
 def exact_links(members: DataFrame, similarity: float) -> DataFrame:
