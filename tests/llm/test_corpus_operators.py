@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiered_etl.llm import byte_bpe, licences, prefix_counts, quality_score, severity, shards
 from tiered_etl.llm.benchmark_overlap import benchmark_overlap, tiled_words
 from tiered_etl.llm.fm_index import FMIndex
-from tiered_etl.llm.near_duplicates import MEMBERS_PER_TASK, dealt_lists, near_duplicates
+from tiered_etl.llm.near_duplicates import MEMBERS_PER_TASK, candidate_links, dealt_lists, near_duplicates
 from tiered_etl.llm.repeated_passages import without_repeats
 from tiered_etl.llm.vector_links import vector_links
 
@@ -103,6 +103,15 @@ def test_no_task_gets_a_whole_long_list(spark):
     assert len(tasks) == 10 and all(t.n == t.docs <= 1.1 * MEMBERS_PER_TASK for t in tasks)
 
 
+def test_members_of_a_long_list_meet_by_one_shared_number(spark):
+    draw = np.random.default_rng(9)
+    sketches = [np.sort(draw.integers(0, 1 << 32, 32, np.uint32)) for _ in range(2_500)]
+    sketches[2_400] = sketches[3]
+    rows = [(i, 1 << (i % 60 if i != 2_400 else 3), [7, 100 + i], s.tobytes()) for i, s in enumerate(sketches)]
+    sets = spark.createDataFrame(rows, "doc_id long, n_shingles long, listed array<long>, sketch binary")
+    assert {tuple(sorted(r)) for r in candidate_links(sets, 0.8).collect()} == {(3, 2_400)}
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(spark):
     draw = random.Random(3)
     shared = [prose(draw, n) for n in (50, 70, 49, 400)]

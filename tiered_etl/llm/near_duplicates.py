@@ -5,8 +5,8 @@ retain mostly the same ones, so they meet in the inverted list of a retained num
 union estimates the similarity, and what may be similar is put into one family.  The families' whole sets are then
 compared exactly.
 
-Two documents of similarity s share none of their `LISTED` smallest numbers with a chance of (1-s)^LISTED, under one in
-three million at 0.85.  Equal sets are taken together first, so a text copied to a third of all rows counts once.
+Two documents of similarity s share none of their `LISTED` smallest numbers with a chance of (1-s)^LISTED, and the
+estimate rejects few more: in all about one pair in 50,000 at 0.85, and one in 100,000 at 0.8, is missed.  Equal sets are taken together first, so a text copied to a third of all rows counts once.
 """
 
 from __future__ import annotations
