@@ -146,6 +146,13 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert tiled_words(np.arange(10), np.array([5, 6, 7, 8, 9, 0, 1, 2, 3, 4])) == 10
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = ["Who built the mill?", "天空为什么是蓝色的？", "river", "?!", "one two three four five"]
+    texts = ["They asked: who built the mill, and when?", "who built the old mill", "问题。天空为什么是蓝色的？因为散射。", "A River.", "who built", "zero one two three four", "one two three four five"]
+    found = benchmark_overlap(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0), (6, 4, 1.0)]
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(20, 16))

@@ -2,7 +2,8 @@
 
 Runs of SEED words that a document shares with an item pick the pairs to look at.  For each pair the longest match
 among unmarked words is found by running hashes and marked in both, again and again, until no match of SEED words is
-left.  The share of the item's words that are marked tells whether the document gives the item away.
+left.  The share of the item's words that are marked tells whether the document gives the item away.  An item of fewer
+words is looked for as a whole.
 """
 
 from __future__ import annotations
@@ -83,16 +84,18 @@ class Items:
         seeds = []
         for item_id, text in rows:
             words = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in WORD.findall(text.lower())], np.int64)
-            if len(words) >= SEED:
-                seeds.append((self.seeds(words), np.full(len(words) - SEED + 1, len(self.items))))
+            if len(words):
+                found = self.seeds(words, min(SEED, len(words)))
+                seeds.append((found, np.full(len(found), len(self.items))))
                 self.items.append((item_id, words))
+        self.lengths = sorted({min(SEED, len(words)) for _, words in self.items})
         hashes, owners = (np.concatenate(x) for x in zip(*seeds)) if seeds else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owners = hashes[order], owners[order]
 
-    def seeds(self, words: np.ndarray) -> np.ndarray:
-        total = np.zeros(max(0, len(words) - SEED + 1), np.uint64)
-        for i in range(SEED):
+    def seeds(self, words: np.ndarray, length: int) -> np.ndarray:
+        total = np.full(max(0, len(words) - length + 1), length, np.uint64)
+        for i in range(length):
             total = total * np.uint64(BASE) + words[i : i + len(total)].astype(np.uint64)
         return mixed(total)
 
@@ -101,18 +104,18 @@ class Items:
         found = WORD.findall(text.lower())
         words = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
         unknown = np.append(0, np.cumsum(words < 0))
-        seeds = self.seeds(words)[unknown[SEED:] == unknown[:-SEED]] if len(words) >= SEED else np.zeros(0, np.uint64)
+        seeds = np.concatenate([np.zeros(0, np.uint64), *(self.seeds(words, n)[unknown[n:] == unknown[:-n]] for n in self.lengths if len(words) >= n)])
         first, last = np.searchsorted(self.hashes, seeds), np.searchsorted(self.hashes, seeds, "right")
         met = {int(i) for a, b in {*zip(first[first < last].tolist(), last[first < last].tolist())} for i in self.owners[a:b]}
-        shares = [(self.items[i][0], tiled_words(self.items[i][1], words) / len(self.items[i][1])) for i in sorted(met)]
+        shares = [(item_id, tiled_words(item, words, min(SEED, len(item))) / len(item)) for item_id, item in (self.items[i] for i in sorted(met))]
         return [(item_id, share) for item_id, share in shares if share >= coverage]
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """doc_id, item_id and coverage of every pair in which the document covers at least this share of the item's words.
 
-    Words are compared in lower case without punctuation.  Items with fewer than SEED words, a null text or a null id
-    aren't looked for; a null text has no words.  The benchmark goes to the tasks in blocks of bounded size, each held
+    Words are compared in lower case without punctuation.  Items without words, with a null text or a null id aren't
+    looked for; a null text has no words.  The benchmark goes to the tasks in blocks of bounded size, each held
     against all documents.
     """
     items = benchmark.select("item_id", "text").dropna()
