@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiered_etl.llm import benchmark_overlap, byte_bpe, licences, near_duplicates, prefix_counts, quality_score, repeated_passages, severity, shards, vector_links
+from tiered_etl.llm import benchmark_overlap, byte_bpe, licences, near_duplicates, phrases, prefix_counts, quality_score, ranked_search, repeated_passages, severity, shards, vector_links, warc
 from tiered_etl.llm.stored import stored
+from tiered_etl.session import new_work_dir
 from tiered_etl.sources.tables import read_table
 
 KEPT_FROM = 0.3
@@ -92,3 +93,18 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's shard and slot, with shards of nearly equal bytes."""
     found = shards.sharded(read_table(spark, tables, "documents"), SHARDS)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), 10)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(read_table(spark, tables, "documents"), least=30, most_per_language=2000)
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """What WARC archives of all pages, written with equal contents stored once, say about each page when read back."""
+    return warc.read_records(warc.archive_pages(read_table(spark, tables, "pages"), new_work_dir(spark, "page-archives")))
