@@ -145,7 +145,8 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
         if file:
             file.close()
 
-    ordered = records.repartition("archive").sortWithinPartitions("archive", "number")
+    archives = records.select("archive").distinct().count()
+    ordered = records.repartition(max(1, archives), "archive").sortWithinPartitions("archive", "number")
     return stored(ordered.mapInArrow(rewrite, INDEXED), "archive-index")
 
 
@@ -173,7 +174,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()))],
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    spans = index.repartition("archive", F.floor(F.col("start") / SPAN)).sortWithinPartitions("archive", "start")
+    spans = index.withColumn("span", F.floor(F.col("start") / SPAN))
+    tasks = spans.select("archive", "span").distinct().count()  # a number, as the index is too small to tell how much there is to read
+    spans = spans.repartition(max(1, tasks), "archive", "span").sortWithinPartitions("archive", "start")
     return spans.mapInArrow(read, READ)
 
 
