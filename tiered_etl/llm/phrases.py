@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ SUFFIXES_PER_GROUP = 1_000_000
 COUNTED_AT_ONCE = 300_000  # different words or suffixes that a task holds before it passes their counts on
 ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 NO_LANGUAGE = "und"
-COUNTS = "lang string, words binary, hash long, n long"
+COUNTS = "lang string, words binary, n long"
 
 
 def pieces_of(text: str) -> list[list[bytes]]:
@@ -48,7 +49,7 @@ def counted(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch
     def passed_on() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             words = sorted(found)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words)), pa.array(words, pa.binary()), pa.array(keyed(lang, words).view(np.int64)), pa.array([found[w] for w in words], pa.int64())], ["lang", "words", "hash", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()), pa.array([found[w] for w in words], pa.int64())], ["lang", "words", "n"])
         counts.clear()
 
     for batch in batches:
@@ -65,9 +66,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """lang, words (a single one), hash and n of every word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return counted(batches, lambda lang, text: [w for words in pieces_of(text) for w in words])
+        for found in counted(batches, lambda lang, text: [w for words in pieces_of(text) for w in words]):
+            if len(found):
+                hashes = keyed(found.column("lang")[0].as_py(), found.column("words").to_pylist())
+                yield found.append_column("hash", pa.array(hashes.view(np.int64)))
 
-    return stored(texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "hash").agg(F.sum("n").alias("n")), "word-counts")
+    return stored(texts.mapInArrow(count, f"{COUNTS}, hash long").groupBy("lang", "words", "hash").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -90,54 +94,54 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         found = np.flatnonzero(length > 1)
         return [b"".join(words[i : i + k]) for i, k in zip(found.tolist(), length[found].tolist())]
 
-    return stored(texts.mapInArrow(lambda batches: counted(batches, starts), COUNTS).drop("hash"), "suffixes")
+    return texts.mapInArrow(lambda batches: counted(batches, starts), COUNTS)
 
 
-def first_words(n: int) -> Column:
-    return F.substring_index(F.col("words").cast("string"), " ", n)
+def grouped(leaves: DataFrame, frequent: DataFrame) -> DataFrame:
+    """`leaves` in groups by their first word, in order; `split` marks those of words that start more than a group holds.
 
+    The suffixes of such a word are dealt out by their first three words.
+    """
+    groups = 1 + (frequent.agg(F.sum("n")).first()[0] or 0) // SUFFIXES_PER_GROUP
+    large = frequent.where(F.col("n") > SUFFIXES_PER_GROUP // 4)  # at most four for each group
+    large = [r.key for r in large.select(F.concat_ws(" ", "lang", F.col("words").cast("string")).alias("key")).collect()]
+    words = F.col("words").cast("string")
+    leaves = leaves.withColumn("split", F.concat_ws(" ", "lang", F.substring_index(words, " ", 1)).isin(large))
+    prefix = F.when(F.col("split"), F.substring_index(words, " ", 3)).otherwise(F.substring_index(words, " ", 1))
+    groups = max(groups, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return leaves.repartition(groups, "lang", prefix).sortWithinPartitions("lang", "words")
 
-def grouped(leaves: DataFrame) -> DataFrame:
-    """`leaves` dealt out by their first words, as many of them as it takes to keep within the budget of a group."""
-    groups = max(1, -(-leaves.count() // SUFFIXES_PER_GROUP))
-    prefix = first_words(1)
-    for n in range(2, MOST + 1):
-        large = leaves.groupBy("lang", prefix.alias("prefix")).count().where(F.col("count") > SUFFIXES_PER_GROUP // 4)
-        large = [r.key for r in large.select(F.concat_ws(" ", "lang", "prefix").alias("key")).collect()]  # at most four for each group
-        if not large:
-            break
-        prefix = F.when(F.concat_ws(" ", "lang", prefix).isin(large), first_words(n)).otherwise(prefix)
-    return leaves.repartition(max(groups, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "lang", prefix).sortWithinPartitions("lang", "words")
 
+def node_counter(least: int):
+    """Reads lang, phrase, size and f of the nodes of two or more words from leaves in order, without rare ones.
 
-def node_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """lang, phrase, its number of words and count for every node of two or more words; the leaves come in order."""
-    last, path = None, []  # the nodes above the last leaf: end of their words in it, and count so far
+    A node that may go on in another batch or group is passed on whatever its count.
+    """
 
-    for batch in batches:
-        done = []
-        for leaf in zip(*(batch.column(c).to_pylist() for c in ("lang", "words", "n"))):
-            lang, words, n = leaf
-            same = 0
-            if last and last[0] == lang:
-                while same < len(path) and words.startswith(last[1][: path[same][0]]):
-                    same += 1
-            done += [(last[0], last[1][: end - 1], depth, count) for depth, (end, count) in enumerate(path[same:], same + 1) if depth > 1]
-            del path[same:]
-            end = path[-1][0] if path else 0
-            while end < len(words):
-                end = words.index(b" ", end) + 1
-                path.append([end, 0])
-            for node in path:
-                node[1] += n
-            last = leaf
-        yield nodes(done)
-    yield nodes([(last[0], last[1][: end - 1], depth, count) for depth, (end, count) in enumerate(path, 1) if depth > 1])
-
-
-def nodes(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ((),) * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "f"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            words = pc.split_pattern(batch.column("words"), b" ")  # and an empty one after the last space
+            numbers = words.flatten().dictionary_encode().indices.to_numpy()
+            sizes = words.value_lengths().to_numpy() - 1
+            starts = np.cumsum(sizes + 1) - sizes - 1
+            langs, n, split = batch.column("lang").dictionary_encode().indices.to_numpy(), batch.column("n").to_numpy(), batch.column("split").to_numpy(zero_copy_only=False)
+            new = np.append(True, langs[1:] != langs[:-1])
+            found = []
+            for depth in range(1, MOST + 1):
+                word = np.where(sizes >= depth, numbers[np.minimum(starts + depth - 1, len(numbers) - 1)], -1)
+                new[1:] |= word[1:] != word[:-1]
+                if depth > 1:
+                    first = np.flatnonzero(new)
+                    totals = np.add.reduceat(n, first)
+                    passed = (totals >= least) | (split[first] & (depth < 3))
+                    passed[[0, -1]] = True
+                    passed &= sizes[first] >= depth
+                    found.append((first[passed], np.full(passed.sum(), depth, np.int32), totals[passed]))
+            at, depths, totals = map(np.concatenate, zip(*found))
+            phrases = [b" ".join(w[:d]) for w, d in zip(words.take(pa.array(at)).to_pylist(), depths.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(at)), pa.array(phrases, pa.binary()), pa.array(depths), pa.array(totals)], ["lang", "phrase", "size", "f"])
+
+    return count
 
 
 def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -145,9 +149,9 @@ def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
     words = word_counts(texts)
     frequent = words.where(F.col("n") >= least)
-    leaves = suffixes(texts, bitmap(frequent.select("hash")))
-    counts = grouped(leaves).mapInArrow(node_counts, "lang string, phrase binary, size int, f long")
-    counts = counts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)  # short nodes may lie in several groups
+    leaves = grouped(suffixes(texts, bitmap(frequent.select("hash"))), frequent)
+    counts = leaves.mapInArrow(node_counter(least), "lang string, phrase binary, size int, f long")
+    counts = counts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     counts = counts.unionAll(frequent.select("lang", "words", F.lit(1), "n"))
     return stored(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
