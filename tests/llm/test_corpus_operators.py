@@ -45,10 +45,12 @@ def documents(spark, texts):
 def test_bpe_equals_tiktoken_and_decodes(spark):
     texts = odd_texts(500)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
-    rows = {r.doc_id: r for r in byte_bpe.encode_documents(spark, documents(spark, texts), RANKS).collect()}
+    rows = {r.doc_id: r for r in byte_bpe.encode_documents(documents(spark, texts), RANKS).collect()}
     for i, text in enumerate(texts):
+        raw, at = (text or "").encode(), rows[i].offsets
         assert rows[i].ids == library.encode_ordinary(text or "")
-        assert bytes(rows[i].decoded) == (text or "").encode()
+        assert bytes(rows[i].decoded) == raw
+        assert [raw[a:b] for a, b in zip(at, at[1:])] == library.decode_tokens_bytes(rows[i].ids)
 
 
 def test_character_classes_cover_every_code_point():

@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiered_etl.llm.slices import text_slices
@@ -50,13 +50,14 @@ CONTINUES = {
 @cache
 def character_classes() -> np.ndarray:
     """Class of every code point, by the Unicode tables of the installed tiktoken."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single = {bytes([i]): i for i in range(256)}
     classes = np.full(0x110000, OTHER, np.uint8)
     for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)):
         found = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single, special_tokens={})
-        characters = bytes(found.encode_ordinary(every)).decode()
-        classes[np.frombuffer(characters.encode("utf-32-le"), np.uint32)] = kind
+        for start in range(0, 0x110000, 0x800):  # a part at a time, as every byte found is a Python object for a while
+            if not 0xD800 <= start < 0xE000:
+                characters = bytes(found.encode_ordinary("".join(map(chr, range(start, start + 0x800))))).decode()
+                classes[np.frombuffer(characters.encode("utf-32-le"), np.uint32)] = kind
     classes[ord(" ")] = SPACE
     return classes
 
@@ -220,57 +221,40 @@ def encode_texts(texts: list[str], known: Merges) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(b"".join(found), np.int32), np.diff(sizes[at], prepend=0)
 
 
-def encoder(ranks_path: str) -> Callable[[Column], Column]:
-    """A column function: text to `array<int>` of token ids, without special tokens.
+def coder(ranks_path: str) -> Callable[[Column], Column]:
+    """A column function: text to its token ids, the offsets of the tokens, and the bytes that the ids stand for.
 
-    A null or empty text has no tokens.  `ranks_path` must be readable on every executor.
+    `offsets` holds the byte at which each token starts and last the text's length, so that any run of tokens can be cut
+    out of the text or of `decoded`.  A null or empty text has no tokens.  `ranks_path` must be readable on every
+    executor.  One function does both directions, so a task needs one worker and one set of tables.
     """
 
-    @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = merges(ranks_path)
+    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>, decoded: binary>")
+    def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, tokens = merges(ranks_path), token_bytes(ranks_path)
+        lengths = np.array([len(t) for t in tokens], np.int32)
         for column in columns:
-            parts = [encode_texts(texts, known) for texts in text_slices(column)]
-            counts = np.concatenate([[0], *(n for _, n in parts)])
-            ids = np.concatenate([np.zeros(0, np.int32), *(i for i, _ in parts)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids))
-
-    return encode
-
-
-def decoder(ranks_path: str) -> Callable[[Column], Column]:
-    """A column function: `array<int>` of token ids to the bytes they stand for; null gives null.
-
-    Every token's length is known, so offsets into the joined bytes give each row its own part.
-    """
-
-    @F.arrow_udf("binary")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = token_bytes(ranks_path)
-        lengths = np.array([len(t) for t in tokens], np.int64)
-        for column in columns:
-            rows = []
-            for start in range(0, len(column), 256):
-                part = column.slice(start, 256)
-                ids = part.flatten().to_numpy(zero_copy_only=False)
+            parts = []
+            for texts in text_slices(column):
+                ids, counts = encode_texts(texts, known)
                 whole = b"".join([tokens[i] for i in ids.tolist()])
-                ends = np.append(0, np.cumsum(lengths[ids]))
-                counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                bounds = ends[np.append(0, np.cumsum(counts))].tolist()
-                valid = part.is_valid().to_pylist()
-                rows += [whole[a:b] if ok else None for a, b, ok in zip(bounds, bounds[1:], valid)]
-            yield pa.array(rows, pa.binary())
-
-    return decode
-
-
-def token_offsets(ids: list[int], ranks_path: str) -> np.ndarray:
-    """Byte offset in the text at which each token starts, and last the text's length."""
-    tokens = token_bytes(ranks_path)
-    return np.append(0, np.cumsum([len(tokens[i]) for i in ids], dtype=np.int64))
-
-
-def encode_documents(spark: SparkSession, documents, ranks_path: str):
-    """doc_id, ids and decoded bytes of every text; other columns are left out, rows with a null id stay."""
-    coded = documents.select("doc_id", encoder(ranks_path)(F.col("text")).alias("ids"))
-    return coded.select("doc_id", "ids", decoder(ranks_path)(F.col("ids")).alias("decoded"))
+                ends = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
+                firsts = np.append(0, np.cumsum(counts))
+                bytes_before = ends[firsts]
+                own = np.repeat(np.arange(len(counts)), counts + 1)  # each text has one offset more than tokens
+                offsets = ends[np.arange(len(own)) - own] - bytes_before[own]
+                bounds = bytes_before.tolist()
+                parts.append((ids, counts, offsets.astype(np.int32), [whole[a:b] for a, b in zip(bounds, bounds[1:])]))
+            ids, counts, offsets, decoded = zip(*parts) if parts else ([np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [[]])
+            counts = np.concatenate(counts)
+            yield pa.StructArray.from_arrays([
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(ids))),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts + 1)), pa.int32()), pa.array(np.concatenate(offsets))),
+                pa.array([d for part in decoded for d in part], pa.binary())], ["ids", "offsets", "decoded"])
+
+    return code
+
+
+def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """doc_id, ids, offsets and decoded bytes of every text; other columns are left out, rows with a null id stay."""
+    return documents.select("doc_id", coder(ranks_path)(F.col("text")).alias("coded")).select("doc_id", "coded.*")

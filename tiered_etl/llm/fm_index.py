@@ -44,7 +44,7 @@ class FMIndex:
         self.lengths, self.most = lengths, most
         distinct, numbers = np.unique(words, return_inverse=True)
         self.ends = np.cumsum(lengths + 1) - 1  # where each text's separator is
-        text = np.zeros(len(words) + len(lengths), np.int64)
+        text = np.zeros(len(words) + len(lengths), np.int32)
         text[np.delete(np.arange(len(text)), self.ends)] = numbers + 1
         order, ranks = self.sorted_suffixes(text)
         self.text = text
@@ -59,12 +59,12 @@ class FMIndex:
         """Suffixes in the order of their first 64 words, and the ranks by the first 1, 2, 4 ... words."""
         ranks, size, n = {1: text}, 1, len(text)
         while True:
-            both = ranks[size] * n + np.roll(ranks[size], -size)
+            both = ranks[size].astype(np.int64) * n + np.roll(ranks[size], -size)
             order = np.argsort(both, kind="stable")
             if size == 32:
                 return order, ranks
             size *= 2
-            ranks[size] = np.empty(n, np.int64)
+            ranks[size] = np.empty(n, np.int32)
             ranks[size][order] = np.append(0, np.cumsum(both[order[1:]] != both[order[:-1]]))
 
     def alike(self, order: np.ndarray, ranks: dict[int, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as counts and digests."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_bpe.encode_documents(spark, read_table(spark, tables, "documents"), ranks)
+    coded = byte_bpe.encode_documents(read_table(spark, tables, "documents"), ranks)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tiered_etl.llm.words import run_hashes, word_hashes
 
 WINDOW = 50
 ANCHOR = 8
-WORDS_PER_TASK = 2_000_000
+WORDS_PER_INDEX = 400_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CONTEXT = StructType().add("anchor", "long").add("digest", "long").add("windows", "integer").add("starts", ArrayType(IntegerType()))
 CONTEXT_WORDS = StructType().add("anchor", "long").add("digest", "long").add("words", "binary")
@@ -78,26 +79,33 @@ def with_words(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 
 def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each context the first document of each of its windows, by an index of the contexts it is with."""
-    for table, _ in whole_runs(batches, 3):
-        words = table.column("words").to_pylist()
-        lengths = np.array([len(w) // 8 for w in words])
-        index = FMIndex(np.frombuffer(b"".join(words), np.uint64), lengths, table.column("doc_id").to_numpy(), WINDOW)
-        yield pa.RecordBatch.from_arrays([table.column(c).combine_chunks() for c in ("anchor", "digest")] + [pa.array(index.first_documents(), pa.list_(pa.int64()))], ["anchor", "digest", "earliest"])
+    for table, bounds in whole_runs(batches, 3):
+        lengths = pc.binary_length(table.column("words")).to_numpy() // 8
+        before = np.append(0, np.cumsum(lengths))[bounds]
+        start = 0
+        while start < len(bounds) - 1:  # as many runs as an index may hold, or one
+            end = max(start + 1, int(np.searchsorted(before, before[start] + WORDS_PER_INDEX, "right")) - 1)
+            part = table.slice(bounds[start], bounds[end] - bounds[start])
+            words = np.frombuffer(b"".join(part.column("words").to_pylist()), np.uint64)
+            index = FMIndex(words, lengths[bounds[start] : bounds[end]], part.column("doc_id").to_numpy(), WINDOW)
+            yield pa.RecordBatch.from_arrays([part.column(c).combine_chunks() for c in ("anchor", "digest")] + [pa.array(index.first_documents(), pa.list_(pa.int64()))], ["anchor", "digest", "earliest"])
+            start = end
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """doc_id and spans (first word, word after the last) that repeat an earlier document; only documents that have any."""
-    texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    contexts = stored(texts.select("doc_id", F.explode(anchored("text")).alias("c")).select("doc_id", "c.*"), "contexts")
+    """doc_id, text_hash and spans (first word, word after the last) that repeat an earlier document, of texts that have any."""
+    own = ["doc_id", "text_hash"]  # rows may share an id
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("doc_id is not null and text is not null")
+    contexts = stored(texts.select(*own, F.explode(anchored("text")).alias("c")).select(*own, "c.*"), "contexts")
     shared = contexts.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
-    distinct = contexts.join(shared, "anchor").groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", F.col("starts")[0].alias("first"), "windows")).alias("c"))
+    distinct = contexts.join(shared, "anchor").groupBy("anchor", "digest").agg(F.min(F.struct(*own, F.col("starts")[0].alias("first"), "windows")).alias("c"))
     distinct = stored(distinct.select("anchor", "digest", "c.*"), "distinct-contexts")
     differing = distinct.join(distinct.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
-    wanted = differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "first", "windows")).alias("wanted"))  # at most a document's own
+    wanted = differing.groupBy(*own).agg(F.collect_list(F.struct("anchor", "digest", "first", "windows")).alias("wanted"))  # at most a document's own
     wanted = stored(wanted, "wanted-contexts")
-    indexed = texts.where(among(wanted.select("doc_id"))(F.col("doc_id"))).join(wanted, "doc_id").select("doc_id", F.explode(with_words("text", "wanted")).alias("c")).select("doc_id", "c.*")
+    indexed = texts.where(among(wanted.select("doc_id"))(F.col("doc_id"))).join(wanted, own).select("doc_id", F.explode(with_words("text", "wanted")).alias("c")).select("doc_id", "c.*")
     indexed = stored(indexed, "indexed-contexts")
-    dealt = in_block_pairs(indexed, "anchor", "digest", F.octet_length("words") / 8, WORDS_PER_TASK)
+    dealt = in_block_pairs(indexed, "anchor", "digest", F.octet_length("words") / 8, WORDS_PER_INDEX)
     dealt = by_key(dealt.select("anchor", "one", "other", "digest", "doc_id", "words"), "anchor", "one", "other")
     searched = dealt.mapInArrow(search, "anchor long, digest long, earliest array<long>")
     earliest = searched.groupBy("anchor", "digest").agg(F.collect_list("earliest").alias("e"))  # one for each pair of blocks
@@ -108,7 +116,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     repeated = F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), i)), lambda i: i.isNotNull())
     some = F.flatten(F.transform("starts", lambda s: F.transform(repeated, lambda i: F.struct((s + i).cast("int").alias("start"), (s + i + WINDOW).cast("int").alias("end")))))
     spans = F.when(F.col("first_doc") < F.col("doc_id"), whole).otherwise(F.coalesce(some, F.array().cast("array<struct<start: int, end: int>>")))
-    return held.select("doc_id", spans.alias("spans")).where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return held.select(*own, spans.alias("spans")).where("size(spans) > 0").groupBy(*own).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 @F.arrow_udf(StructType().add("n_words", "long").add("n_removed", "long").add("text", "string"))
@@ -139,10 +147,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """`documents` with `cut`: n_words, n_removed and the text without words that repeat an earlier document.
 
     A word goes if a run of WINDOW words around it also starts in a document with a smaller doc_id.  A null text stays
-    null, and a row without a doc_id stays as it is.
+    null, and a row without a doc_id stays as it is.  Rows that share a doc_id keep what they repeat from each other; each
+    loses what a smaller one has.  Other columns are passed on, but for one called `cut`, which is replaced.
     """
-    spans = stored(repeated_spans(documents), "spans").toDF("_id", "_spans")
-    may_have = F.coalesce(among(spans.select("_id"))(F.col("doc_id")), F.lit(False))
-    joined = documents.where(may_have).join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    joined = joined.unionAll(documents.where(~may_have).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
-    return joined.withColumn("cut", cut_spans("text", "_spans")).drop("_spans")
+    spans = stored(repeated_spans(documents), "spans")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    may_have = F.coalesce(among(spans.select("doc_id"))(F.col("doc_id")), F.lit(False))
+    joined = rows.where(may_have).join(spans, ["doc_id", "text_hash"], "left").select("row", "spans")
+    joined = joined.unionAll(rows.where(~may_have).select("row", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return joined.select(*[F.col(f"row.`{c}`") for c in documents.columns if c != "cut"], cut_spans("row.text", "spans").alias("cut"))
