@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered_etl.llm.benchmark_overlap import benchmark_overlap
-from tiered_etl.llm.byte_bpe import decoder, encoder
+from tiered_etl.llm.byte_bpe import coder
 from tiered_etl.llm.near_duplicates import near_duplicates
 from tiered_etl.llm.quality_score import fit_quality, statistics
 from tiered_etl.llm.queries import KEPT_FROM
@@ -32,9 +32,16 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def repeats_cut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that repeat an earlier one's."""
-    changed = {"text": F.col("cut.text")} | ({"n_chars": F.when(F.col("cut.n_removed") > 0, F.length("cut.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return without_repeats(docs).withColumns(changed).select(docs.columns)
+    """All documents, without the passages that repeat an earlier one's; n_chars, if there, follows the text.
+
+    A column called `cut` comes back unchanged.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cut = without_repeats(rows)
+    values = {c: F.col(f"row.`{c}`") for c in docs.columns} | {"text": F.col("cut.text")}
+    if "n_chars" in values:
+        values["n_chars"] = F.when(F.col("cut.n_removed") > 0, F.length("cut.text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[value.alias(c) for c, value in values.items()])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +53,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id and token ids of each text, how many there are, and whether they decode to the text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = docs.select("doc_id", "text", encoder(ranks)(F.col("text")).alias("ids"))
-    decoded = decoder(ranks)(F.col("ids")).cast("string")
-    return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (decoded == F.coalesce("text", F.lit(""))).alias("decodes"))
+    coded = docs.select("doc_id", "text", coder(ranks)(F.col("text")).alias("c"))
+    decodes = F.col("c.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "c.ids", F.size("c.ids").alias("n_tokens"), decodes.alias("decodes"))
 
 
 STAGES = [
