@@ -233,24 +233,18 @@ def coder(ranks_path: str) -> Callable[[Column], Column]:
     def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, tokens = merges(ranks_path), token_bytes(ranks_path)
         lengths = np.array([len(t) for t in tokens], np.int32)
-        for column in columns:
-            parts = []
-            for texts in text_slices(column):
-                ids, counts = encode_texts(texts, known)
-                whole = b"".join([tokens[i] for i in ids.tolist()])
-                ends = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
-                firsts = np.append(0, np.cumsum(counts))
-                bytes_before = ends[firsts]
-                own = np.repeat(np.arange(len(counts)), counts + 1)  # each text has one offset more than tokens
-                offsets = ends[np.arange(len(own)) - own] - bytes_before[own]
-                bounds = bytes_before.tolist()
-                parts.append((ids, counts, offsets.astype(np.int32), [whole[a:b] for a, b in zip(bounds, bounds[1:])]))
-            ids, counts, offsets, decoded = zip(*parts) if parts else ([np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [[]])
-            counts = np.concatenate(counts)
+        for texts in (t for column in columns for t in text_slices(column)):  # passed on a slice at a time
+            ids, counts = encode_texts(texts, known)
+            whole = b"".join([tokens[i] for i in ids.tolist()])
+            ends = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
+            firsts = np.append(0, np.cumsum(counts))
+            own = np.repeat(np.arange(len(counts)), counts + 1)  # each text has one offset more than tokens
+            offsets = ends[np.arange(len(own)) - own] - ends[firsts][own]
+            bounds = ends[firsts].tolist()
             yield pa.StructArray.from_arrays([
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(ids))),
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts + 1)), pa.int32()), pa.array(np.concatenate(offsets))),
-                pa.array([d for part in decoded for d in part], pa.binary())], ["ids", "offsets", "decoded"])
+                pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids)),
+                pa.ListArray.from_arrays(pa.array(firsts + np.arange(len(firsts)), pa.int32()), pa.array(offsets.astype(np.int32))),
+                pa.array([whole[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())], ["ids", "offsets", "decoded"])
 
     return code
 

@@ -177,8 +177,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
 
     @F.arrow_udf(BinaryType())
     def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([shingle_set(t, shingle_words).tobytes() for texts in text_slices(column) for t in texts], pa.binary())
+        for texts in (t for column in columns for t in text_slices(column)):
+            yield pa.array([shingle_set(t, shingle_words).tobytes() for t in texts], pa.binary())
 
     members = stored(documents.where(among(families.select("doc_id"))(F.col("doc_id"))).join(families, "doc_id").select("family", "doc_id", shingles("text").alias("shingles")), "families")
     members = members.withColumn("n_shingles", F.octet_length("shingles") / 8)

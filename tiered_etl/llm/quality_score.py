@@ -26,6 +26,7 @@ STATISTICS = [
     "log_lines", "distinct_lines", "mean_line_length",
 ]
 FEATURES = 256
+ROWS = 1000  # whose features are computed at once
 BINS = 2000
 CAPITALS, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -80,7 +81,8 @@ class QualityModel:
 def per_row(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[Column], Column]:
     @F.arrow_udf(DoubleType())
     def apply(stats: pa.Array) -> pa.Array:
-        return pa.array(function(matrix(stats, len(STATISTICS))), pa.float64())
+        rows = matrix(stats, len(STATISTICS))
+        return pa.array([x for i in range(0, len(rows), ROWS) for x in function(rows[i : i + ROWS])], pa.float64())
 
     return apply
 
@@ -112,7 +114,7 @@ def fit_quality(examples: DataFrame, ridge: float = 1e-3, width: float = 2.0, se
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 2, FEATURES + 2))
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             rows = np.column_stack([model.features(matrix(batch.column(0), len(STATISTICS))), batch.column(1).to_numpy()])
             total += rows.T @ rows
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total.tolist())], ["row", "sums"])

@@ -69,12 +69,12 @@ def anchored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def with_words(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The word hashes of the contexts wanted of each text."""
     for texts, wanted in columns:
-        rows = []
-        for start in range(0, len(texts), 256):
-            for text, contexts in zip(texts.slice(start, 256).to_pylist(), wanted.slice(start, 256).to_pylist()):
+        for start in range(0, len(texts), 64):
+            rows = []
+            for text, contexts in zip(texts.slice(start, 64).to_pylist(), wanted.slice(start, 64).to_pylist()):
                 raw = word_hashes(text.encode().split()).tobytes()
                 rows.append([{"anchor": c["anchor"], "digest": c["digest"], "words": raw[8 * c["first"] : 8 * (c["first"] + c["windows"] + WINDOW - 1)]} for c in contexts])
-        yield pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("digest", pa.int64()), ("words", pa.binary())])))
+            yield pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("digest", pa.int64()), ("words", pa.binary())])))
 
 
 def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +123,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 def cut_spans(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text without the words in its spans; the white space after a word goes with it."""
     for texts, spans in columns:
-        rows = []
-        for start in range(0, len(texts), 256):
-            for text, cut in zip(texts.slice(start, 256).to_pylist(), spans.slice(start, 256).to_pylist()):
+        for start in range(0, len(texts), 64):
+            rows = []
+            for text, cut in zip(texts.slice(start, 64).to_pylist(), spans.slice(start, 64).to_pylist()):
                 raw = (text or "").encode()
                 if not cut:
                     rows.append((len(raw.split()), 0, text))
@@ -139,8 +139,8 @@ def cut_spans(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array
                 begins.append(len(raw))
                 kept = raw[: begins[0]] + b"".join([raw[begins[a] : begins[b]] for a, b in zip(edges[::2], edges[1::2])])
                 rows.append((len(gone), int(gone.sum()), kept.decode()))
-        words, removed, kept = zip(*rows) if rows else ((), (), ())
-        yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "text"])
+            words, removed, kept = zip(*rows)
+            yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "text"])
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
