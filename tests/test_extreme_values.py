@@ -49,6 +49,15 @@ def test_large_amounts_are_summed(spark):
         spark.createDataFrame([(1e300,)], ["v"]).agg(exact_sum("v")).collect()
 
 
+@pytest.mark.parametrize(("total", "count", "mean"), [
+    ("10000000000030000", 7000, 1428571428575.71), ("-10000000000030000", 7000, -1428571428575.71),
+    ("99999999999999999999999999999999.999999", 1, 1e32), ("2.010", 2, 1.01), ("0.015", 3, 0.01), ("7", 0, None),
+])
+def test_means_are_rounded_at_every_size(spark, total, count, mean):
+    df = spark.createDataFrame([(total, count)], "s string, n long").withColumn("s", F.col("s").cast("decimal(38,6)"))
+    assert df.select(round_mean("s", "n")).first()[0] == mean
+
+
 def test_reports_hold_one_object(spark):
     bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1},{"b":2}', "[1]", "", None]
     df = spark.createDataFrame([(f"/r/pipeline_metrics_{i}.json", b) for i, b in enumerate(bodies)], "report_path string, body string")

@@ -120,3 +120,14 @@ def test_gold_tables_from_one_scan_equal_separate_ones(spark):
     for mart in GOLD_MARTS:
         one = gold_from_silver(silver, mart.name)
         assert sorted(map(tuple, tables[mart.name].collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
+
+
+def test_reconciliation_shows_a_damaged_gold_table(spark):
+    from tiered_etl.operators.marts import summarize_many
+    from tiered_etl.plans.silver import reconciled, silver_from_bronze
+    from tiered_etl.trips import GOLD_MARTS
+    silver = silver_from_bronze(bronze(spark, [{"trip_id": str(i), "vendor_id": "AB"[i % 2]} for i in range(6)]))
+    gold = summarize_many(silver, GOLD_MARTS, by=["ingestion_date"])[1]
+    assert tuple(reconciled(silver, gold).first())[1:] == (6, 6, 6, 6, 6)
+    gold["daily_vendor_revenue"] = gold["daily_vendor_revenue"].where("vendor_id = 'A'")
+    assert tuple(reconciled(silver, gold).first())[1:] == (6, 3, 6, 6, 6)

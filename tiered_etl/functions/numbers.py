@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 EXACT_TYPE = "decimal(38,6)"
 # Scale of EXACT_TYPE, used to turn a decimal sum into an integer count of units.
 EXACT_SCALE = 6
-# From here on a double has no decimal places, so a mean needs no exact rounding.
-WHOLE_ABOVE = 10**16
 
 
 def exact(c: Column | str) -> Column:
@@ -49,18 +47,22 @@ def round_sum(total: Column | str, places: int = 2) -> Column:
 def round_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
     """Mean of `count` values summing to `total`, rounded half up exactly, as a double.
 
-    With u = |total| in units of 10^-6, the rounded mean in units of 10^-places is
-    floor((2 * u * 10^places + n * 10^6) / (2 * n * 10^6)); the integer division is
-    done with `pmod`, so no intermediate quotient is rounded.
+    The total is divided in steps that decimals hold exactly whatever its size: first
+    its whole part by `count`, then what remains, in units of 10^-6.  With r such
+    units left over, the places after the point are
+    floor((2 * r * 10^places + n * 10^6) / (2 * n * 10^6)).
     """
     total = F.col(total) if isinstance(total, str) else total
     count = F.col(count) if isinstance(count, str) else count
-    small = F.abs(total) < F.lit(WHOLE_ABOVE)
-    units = (F.when(small, F.abs(total)).cast("decimal(28,6)") * F.lit(10**EXACT_SCALE)).cast("decimal(38,0)")
-    n = count.cast("decimal(20,0)")
-    num = units * F.lit(2 * 10**places) + n * F.lit(10**EXACT_SCALE)
+    n = count.cast("decimal(18,0)")
+    size = F.abs(total)
+    whole = F.floor(size).cast("decimal(38,0)")
+    rest = F.pmod(whole, n)
+    mean = ((whole - rest) / n).cast("decimal(38,0)")
+    left = (rest.cast("decimal(18,0)") * F.lit(10**EXACT_SCALE)
+            + ((size - whole).cast("decimal(7,6)") * F.lit(10**EXACT_SCALE)).cast("decimal(7,0)")).cast("decimal(26,0)")
+    num = (left * F.lit(2 * 10**places)).cast("decimal(37,0)") + n * F.lit(10**EXACT_SCALE)
     den = n * F.lit(2 * 10**EXACT_SCALE)
-    quotient = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    value = quotient.cast("double") / F.lit(float(10**places))
-    exactly = F.when(total < 0, -value).otherwise(value)
-    return F.when(count > 0, F.when(small, exactly).otherwise(total.cast("double") / count))
+    parts = ((num - F.pmod(num, den)) / den).cast("decimal(20,0)")
+    value = F.concat((mean.cast("decimal(34,0)") * F.lit(10**places) + parts).cast("string"), F.lit(f"e-{places}")).cast("double")
+    return F.when(count > 0, F.when(total < 0, -value).otherwise(value))

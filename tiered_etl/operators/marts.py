@@ -88,14 +88,6 @@ def _grouping_sets(marts: Sequence[Mart], by: Sequence[str]) -> tuple[list[str],
     return columns, sets, ids
 
 
-def rows_behind(df: DataFrame, marts: Sequence[Mart], by: Sequence[str]) -> DataFrame:
-    """Per `by`, one column for each mart: the rows of `df` that its groups count, summed over the groups."""
-    columns, sets, ids = _grouping_sets(marts, by)
-    groups = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id(*columns).alias("_set"))
-    return groups.groupBy(*by).agg(*[F.sum(F.when(F.col("_set") == i, F.col("_rows"))).alias(m.name)
-                                     for m, i in zip(marts, ids)])
-
-
 def summarize_many(df: DataFrame, marts: Sequence[Mart],
                    by: Sequence[str] = ()) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Several marts from one scan of `df`: the shared aggregate and {name: table}.

@@ -1,17 +1,19 @@
 """Derived measures, the silver layer and the four gold tables, computed lazily.
 
 Silver is the latest valid version of each trip within its batch.  The
-deduplication is one aggregation keyed on (ingestion_date, trip_id) with
-partial minimums before the shuffle; gold tables are grouped aggregates
-over silver.  Nothing here writes; the jobs module stores these results.
+deduplication ranks the versions of a trip and keeps the first, and each task
+passes on one version at most; gold tables are grouped aggregates over silver.
+Nothing here writes; the jobs module stores these results.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiered_etl.operators.marts import Mart, count_rows, rows_behind, summarize
+from tiered_etl.operators.marts import summarize, summarize_many
 from tiered_etl.plans.checks import valid_rows
 from tiered_etl.sources.tables import trip_records
 from tiered_etl.functions.times import utc_date, utc_hour
@@ -108,11 +110,17 @@ def payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
     return gold_from_silver(silver_trips(spark, root), "payment_type_summary")
 
 
+def reconciled(silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """Per batch, the silver rows beside the trips that each gold table counts; 0 where a table lacks the batch."""
+    counted = [silver.select(BATCH, F.lit("silver").alias("table_name"), F.lit(1).alias("trips"))]
+    counted += [table.select(BATCH, F.lit(name).alias("table_name"), F.col("trip_count").alias("trips")) for name, table in gold.items()]
+    names = {"silver": "silver_rows", "daily_vendor_revenue": "vendor_trips", "zone_distance_summary": "zone_trips",
+             "pickup_hour_trends": "hour_trips", "payment_type_summary": "payment_trips"}
+    sums = [F.coalesce(F.sum(F.when(F.col("table_name") == t, F.col("trips"))), F.lit(0)).cast("bigint").alias(n) for t, n in names.items()]
+    return reduce(DataFrame.unionByName, counted).groupBy(BATCH).agg(*sums)
+
+
 def silver_gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch, the silver row count beside each gold table's summed trip counts, from one aggregate."""
-    whole_batch = Mart("silver_rows", [], [count_rows("trip_count")])
-    rows = rows_behind(silver_trips(spark, root), [whole_batch, *GOLD_MARTS], by=[BATCH])
-    return rows.select(BATCH, "silver_rows", F.col("daily_vendor_revenue").alias("vendor_trips"),
-                       F.col("zone_distance_summary").alias("zone_trips"),
-                       F.col("pickup_hour_trends").alias("hour_trips"),
-                       F.col("payment_type_summary").alias("payment_trips"))
+    """Per batch, the silver row count beside the summed trip counts of each gold table."""
+    silver = silver_trips(spark, root)
+    return reconciled(silver, summarize_many(silver, GOLD_MARTS, by=[BATCH])[1])
