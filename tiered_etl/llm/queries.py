@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered_etl.llm import benchmark_overlap, byte_bpe, licences, near_duplicates, phrases, prefix_counts, quality_score, ranked_search, repeated_passages, severity, shards, vector_links, warc
-from tiered_etl.llm.stored import stored
-from tiered_etl.session import new_work_dir
+from tiered_etl.session import new_work_dir, stored
 from tiered_etl.sources.tables import read_table
 
 KEPT_FROM = 0.3
