@@ -79,19 +79,39 @@ def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) ->
 
 
 def by_estimate(counts: np.ndarray, sketches: np.ndarray, similarity: float) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Whom a member may be similar to: the share of the union's smallest numbers that both have, less five deviations."""
+    """Whom a member may be similar to: the share of the union's smallest numbers that both have, less five deviations.
+
+    Two sketches with that share in common also have one of the numbers in common that remain of each when the most
+    frequent ones are set aside, one fewer than the share.  Only members that meet under such a number are compared, so
+    what many unlike documents have in common costs nothing.
+    """
     least = similarity - 5 * np.sqrt(similarity * (1 - similarity) / SKETCH)
+    sizes = (sketches < EMPTY).sum(1)
+    values, numbers, frequency = np.unique(sketches, return_inverse=True, return_counts=True)
+    numbers = numbers.reshape(sketches.shape)
+    frequency[values == EMPTY] = len(sketches) * SKETCH + 1  # so that what isn't a number comes last
+    numbers = np.take_along_axis(numbers, np.lexsort((numbers, frequency[numbers])), axis=1)  # rare ones first, in one order for all
+    rare = np.arange(SKETCH) < (sizes - np.ceil(least * sizes - 1e-9) + 1)[:, None]
+    rare &= np.arange(SKETCH) < sizes[:, None]
+    own, found = np.nonzero(rare)
+    found = numbers[own, found]
+    order = np.argsort(found, kind="stable")
+    members, starts = own[order], np.searchsorted(found[order], np.arange(len(values) + 1))
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
-        low, high = np.minimum(counts[i], counts[others]), np.maximum(counts[i], counts[others])
-        passed = low >= similarity * high
-        near = others[passed]
-        if len(near):
+        passed = np.zeros(len(others), bool)
+        met = np.unique(np.concatenate([members[:0], *(members[starts[v] : starts[v + 1]] for v in numbers[i][rare[i]])]))
+        at = np.minimum(np.searchsorted(others, met), len(others) - 1)
+        at = at[others[at] == met]
+        low, high = np.minimum(counts[i], counts[others[at]]), np.maximum(counts[i], counts[others[at]])
+        at = at[low >= similarity * high]
+        if len(at):
+            near = others[at]
             union = np.sort(np.hstack([np.broadcast_to(sketches[i], (len(near), SKETCH)), sketches[near]]), axis=1)
             known = union < EMPTY
             again = np.hstack([np.zeros((len(near), 1), bool), union[:, 1:] == union[:, :-1]]) & known
             within = np.cumsum(~again & known, axis=1) <= SKETCH
-            passed[passed] = (again & within).sum(1) >= least * np.minimum((~again & known).sum(1), SKETCH)
+            passed[at] = (again & within).sum(1) >= least * np.minimum((~again & known).sum(1), SKETCH)
         return passed
 
     return similar
