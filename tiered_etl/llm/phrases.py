@@ -98,16 +98,16 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def grouped(leaves: DataFrame, frequent: DataFrame) -> DataFrame:
-    """`leaves` in groups by their first word, in order; `split` marks those of words that start more than a group holds.
+    """`leaves` in groups by their first word, or first two where one word starts more than a group should hold, in order.
 
-    The suffixes of such a word are dealt out by their first three words.
+    Every node of two or more words thus lies in one group.  Suffixes are sorted on disk where they don't fit memory.
     """
     groups = 1 + (frequent.agg(F.sum("n")).first()[0] or 0) // SUFFIXES_PER_GROUP
     large = frequent.where(F.col("n") > SUFFIXES_PER_GROUP // 4)  # at most four for each group
     large = [r.key for r in large.select(F.concat_ws(" ", "lang", F.col("words").cast("string")).alias("key")).collect()]
     words = F.col("words").cast("string")
-    leaves = leaves.withColumn("split", F.concat_ws(" ", "lang", F.substring_index(words, " ", 1)).isin(large))
-    prefix = F.when(F.col("split"), F.substring_index(words, " ", 3)).otherwise(F.substring_index(words, " ", 1))
+    first = F.substring_index(words, " ", 1)
+    prefix = F.when(F.concat_ws(" ", "lang", first).isin(large), F.substring_index(words, " ", 2)).otherwise(first)
     groups = max(groups, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return leaves.repartition(groups, "lang", prefix).sortWithinPartitions("lang", "words")
 
@@ -115,7 +115,7 @@ def grouped(leaves: DataFrame, frequent: DataFrame) -> DataFrame:
 def node_counter(least: int):
     """Reads lang, phrase, size and f of the nodes of two or more words from leaves in order, without rare ones.
 
-    A node that may go on in another batch or group is passed on whatever its count.
+    A node that may go on in another batch is passed on whatever its count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def node_counter(least: int):
             numbers = words.flatten().dictionary_encode().indices.to_numpy()
             sizes = words.value_lengths().to_numpy() - 1
             starts = np.cumsum(sizes + 1) - sizes - 1
-            langs, n, split = batch.column("lang").dictionary_encode().indices.to_numpy(), batch.column("n").to_numpy(), batch.column("split").to_numpy(zero_copy_only=False)
+            langs, n = batch.column("lang").dictionary_encode().indices.to_numpy(), batch.column("n").to_numpy()
             new = np.append(True, langs[1:] != langs[:-1])
             found = []
             for depth in range(1, MOST + 1):
@@ -133,7 +133,7 @@ def node_counter(least: int):
                 if depth > 1:
                     first = np.flatnonzero(new)
                     totals = np.add.reduceat(n, first)
-                    passed = (totals >= least) | (split[first] & (depth < 3))
+                    passed = totals >= least
                     passed[[0, -1]] = True
                     passed &= sizes[first] >= depth
                     found.append((first[passed], np.full(passed.sum(), depth, np.int32), totals[passed]))
