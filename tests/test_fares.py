@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from helpers import at, bronze
+from helpers import at, bronze, data_root
 from tiered_etl.plans.fares import fare_estimate
+from tiered_etl.sources.tables import trip_records
 
 
 def test_estimates_follow_the_tariff_despite_odd_trips(spark, tmp_path):
@@ -24,3 +26,11 @@ def test_estimates_follow_the_tariff_despite_odd_trips(spark, tmp_path):
             assert r["estimated_fare"] is None
         else:
             assert abs(r["estimated_fare"] - (3 + 2 * (1 + i % 17) + 0.5 * (5 + i % 23))) < 0.5
+
+
+def test_nothing_to_learn_from(spark, scratch):
+    records = trip_records(spark, os.path.join(data_root(), "sf0.001"))
+    for name, rows in (("none", records.limit(0)), ("new", records.where("ingestion_date > '2025-06-25'"))):
+        rows.write.parquet(f"{scratch}/{name}/trip_records.parquet")
+        found = fare_estimate(spark, f"{scratch}/{name}")
+        assert (found.count() > 0) == (name == "new") and found.where("estimated_fare is not null").count() == 0
