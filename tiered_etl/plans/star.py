@@ -8,6 +8,9 @@ summed up from these counts, so adding a batch reads no earlier facts.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,21 +60,22 @@ def add_to_star(spark: SparkSession, silver: DataFrame, root: str) -> None:
         F.when(F.count_distinct(F.struct("member")) == 1, most_used).otherwise(clash).alias("name"))
     for dimension in DIMENSIONS:
         members.filter(F.col("dimension") == dimension).select("key", "name").write.mode("overwrite").parquet(f"{root}/{dimension}")
-    _check_keys(spark, root)
+    _check_keys(spark, root, [r[0] for r in silver.select(BATCH).distinct().collect()])
 
 
 def _replace(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
-def _check_keys(spark: SparkSession, root: str) -> None:
-    facts = spark.read.parquet(f"{root}/trips")
+def _check_keys(spark: SparkSession, root: str, batches: list[dt.date]) -> None:
+    """Look up every key that the stored facts of `batches` use; other batches' facts aren't read."""
+    facts = spark.read.parquet(f"{root}/trips").where(F.col(BATCH).isin(batches))
     used = [F.struct(F.lit(d).alias("dimension"), F.col(f"{c}_key").alias("key")) for d, columns in DIMENSIONS.items() for c in columns]
     used = facts.select(F.explode(F.array(*used)).alias("k")).select("k.*").distinct()
-    for dimension in DIMENSIONS:
-        missing = used.filter(F.col("dimension") == dimension).join(spark.read.parquet(f"{root}/{dimension}"), "key", "left_anti")
-        if not missing.isEmpty():
-            raise ValueError(f"trips refer to keys that the {dimension} dimension lacks")
+    members = reduce(DataFrame.unionAll, [spark.read.parquet(f"{root}/{d}").select(F.lit(d).alias("dimension"), "key") for d in DIMENSIONS])
+    missing = used.join(members, ["dimension", "key"], "left_anti").first()
+    if missing:
+        raise ValueError(f"trips refer to keys that the {missing.dimension} dimension lacks")
 
 
 def named_facts(spark: SparkSession, root: str) -> DataFrame:
