@@ -1,21 +1,22 @@
 """Phrases whose words occur together more often than their parts suggest, mined per language.
 
 Phrases are counted in suffix trees cut off at MOST words, which are built in parts.  Every word of the corpus starts a
-suffix of up to MOST words.  Suffixes are dealt out by their first word, or first words where one word alone starts too
-many, so that a group's suffixes fit a set budget.  A group's suffixes in order are its part of the tree: those below a
-node follow each other, and a node's count is the total of its leaves.
+suffix of up to MOST words.  Suffixes are dealt out by their first two words into as many groups as a set budget for each
+asks for.  A group's suffixes in order are its part of the tree: those below a node follow each other, and a node's count
+is the total of its leaves.
 
-A phrase can't be frequent unless its words are, so suffixes end before the first rare word.
+A phrase can't be frequent unless its words are, so suffixes end before the first rare word.  Suffixes hold a 64-bit hash
+of each word; the words themselves come back for frequent phrases only.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ from tiered_etl.llm.words import mixed, word_hashes
 
 MOST = 4
 SUFFIXES_PER_GROUP = 1_000_000
-COUNTED_AT_ONCE = 300_000  # different words or suffixes that a task holds before it passes their counts on
+COUNTED_AT_ONCE = 300_000  # different words, or suffixes, that a task holds before it passes their counts on
+HASHES = [f"word{k}" for k in range(1, MOST + 1)]
 ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 NO_LANGUAGE = "und"
-COUNTS = "lang string, words binary, n long"
 
 
 def pieces_of(text: str) -> list[list[bytes]]:
@@ -42,21 +43,21 @@ def keyed(lang: str, words: list[bytes]) -> np.ndarray:
     return mixed(word_hashes(words) + word_hashes([lang.encode()]))
 
 
-def counted(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch]:
-    """Counts of what `parts(lang, text)` lists, summed over as many texts as memory allows."""
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """lang, words (a single one), hash and n of the words in texts, summed over as many texts as memory allows."""
     counts: dict[str, Counter] = {}
 
     def passed_on() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
-            words = sorted(found)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()), pa.array([found[w] for w in words], pa.int64())], ["lang", "words", "n"])
+            words = list(found)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()), pa.array(keyed(lang, words).view(np.int64)), pa.array(list(found.values()), pa.int64())], ["lang", "words", "hash", "n"])
         counts.clear()
 
     for batch in batches:
         langs = iter(batch.column(0).to_pylist())
         for texts in text_slices(batch.column(1)):
             for text, lang in zip(texts, langs):
-                counts.setdefault(lang, Counter()).update(parts(lang, text))
+                counts.setdefault(lang, Counter()).update(chain.from_iterable(pieces_of(text)))
                 if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
                     yield from passed_on()
     yield from passed_on()
@@ -64,96 +65,103 @@ def counted(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """lang, words (a single one), hash and n of every word."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in counted(batches, lambda lang, text: [w for words in pieces_of(text) for w in words]):
-            if len(found):
-                hashes = keyed(found.column("lang")[0].as_py(), found.column("words").to_pylist())
-                yield found.append_column("hash", pa.array(hashes.view(np.int64)))
-
-    return stored(texts.mapInArrow(count, f"{COUNTS}, hash long").groupBy("lang", "words", "hash").agg(F.sum("n").alias("n")), "word-counts")
+    counts = texts.mapInArrow(counted, "lang string, words binary, hash long, n long")
+    return stored(counts.groupBy("lang", "words", "hash").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """lang, words and n of the suffixes of two to MOST words, each ending before the first word that isn't `frequent`.
+    """Hashes of the words of every suffix of two to MOST words, and n, how often it occurs.
 
-    A space follows every word, so in order of bytes all suffixes that start with the same words are neighbours.
+    A suffix ends before the first word that isn't `frequent`; 0 stands for each word that it lacks.
     """
 
-    def starts(lang: str, text: str) -> list[bytes]:
+    def starts(lang: str, text: str) -> np.ndarray:
         pieces = pieces_of(text)
-        if not pieces:
-            return []
-        words = [w + b" " for piece in pieces for w in piece]
-        at = keyed(lang, [w for piece in pieces for w in piece]) % np.uint64(BITS)
+        hashes = keyed(lang, [w for piece in pieces for w in piece])
+        at = hashes % np.uint64(BITS)
         known = (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         number = np.repeat(np.arange(len(pieces)), [len(piece) for piece in pieces])
         length = known.astype(np.int64)
         for k in range(1, MOST):
             length[:-k] += (length[:-k] == k) & known[k:] & (number[k:] == number[:-k])
         found = np.flatnonzero(length > 1)
-        return [b"".join(words[i : i + k]) for i, k in zip(found.tolist(), length[found].tolist())]
-
-    return texts.mapInArrow(lambda batches: counted(batches, starts), COUNTS)
-
-
-def grouped(leaves: DataFrame, frequent: DataFrame) -> DataFrame:
-    """`leaves` in groups by their first word, or first two where one word starts more than a group should hold, in order.
+        padded = np.append(hashes.view(np.int64), np.zeros(MOST - 1, np.int64))
+        return np.where(length[found] > np.arange(MOST)[:, None], padded[found + np.arange(MOST)[:, None]], 0)
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(held, axis=1)
+        words = words[:, np.lexsort(words[::-1])]
+        first = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(axis=0)))
+        return pa.RecordBatch.from_arrays([*map(pa.array, words[:, first]), pa.array(np.diff(np.append(first, words.shape[1])))], [*HASHES, "n"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            langs = iter(batch.column(0).to_pylist())
+            for texts in text_slices(batch.column(1)):
+                for text, lang in zip(texts, langs):
+                    held.append(starts(lang, text))
+                    n += held[-1].shape[1]
+                    if n > COUNTED_AT_ONCE:
+                        yield summed(held)
+                        held, n = [], 0
+        if n:
+            yield summed(held)
+
+    return texts.mapInArrow(cut, ", ".join(f"{h} long" for h in HASHES) + ", n long")
+
+
+def grouped(leaves: DataFrame, words: int) -> DataFrame:
+    """`leaves` in groups by their first two words, in order, for a corpus of so many frequent `words`.
 
     Every node of two or more words thus lies in one group.  Suffixes are sorted on disk where they don't fit memory.
     """
-    groups = 1 + (frequent.agg(F.sum("n")).first()[0] or 0) // SUFFIXES_PER_GROUP
-    large = frequent.where(F.col("n") > SUFFIXES_PER_GROUP // 4)  # at most four for each group
-    large = [r.key for r in large.select(F.concat_ws(" ", "lang", F.col("words").cast("string")).alias("key")).collect()]
-    words = F.col("words").cast("string")
-    first = F.substring_index(words, " ", 1)
-    prefix = F.when(F.concat_ws(" ", "lang", first).isin(large), F.substring_index(words, " ", 2)).otherwise(first)
-    groups = max(groups, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return leaves.repartition(groups, "lang", prefix).sortWithinPartitions("lang", "words")
+    groups = max(1 + words // SUFFIXES_PER_GROUP, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return leaves.repartition(groups, *HASHES[:2]).sortWithinPartitions(*HASHES)
 
 
 def node_counter(least: int):
-    """Reads lang, phrase, size and f of the nodes of two or more words from leaves in order, without rare ones.
+    """Reads the words' hashes and f of the nodes of two or more words from leaves in order, without rare ones.
 
     A node that may go on in another batch is passed on whatever its count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if len(b)):
-            words = pc.split_pattern(batch.column("words"), b" ")  # and an empty one after the last space
-            numbers = words.flatten().dictionary_encode().indices.to_numpy()
-            sizes = words.value_lengths().to_numpy() - 1
-            starts = np.cumsum(sizes + 1) - sizes - 1
-            langs, n = batch.column("lang").dictionary_encode().indices.to_numpy(), batch.column("n").to_numpy()
-            new = np.append(True, langs[1:] != langs[:-1])
-            found = []
-            for depth in range(1, MOST + 1):
-                word = np.where(sizes >= depth, numbers[np.minimum(starts + depth - 1, len(numbers) - 1)], -1)
-                new[1:] |= word[1:] != word[:-1]
-                if depth > 1:
-                    first = np.flatnonzero(new)
-                    totals = np.add.reduceat(n, first)
-                    passed = totals >= least
-                    passed[[0, -1]] = True
-                    passed &= sizes[first] >= depth
-                    found.append((first[passed], np.full(passed.sum(), depth, np.int32), totals[passed]))
-            at, depths, totals = map(np.concatenate, zip(*found))
-            phrases = [b" ".join(w[:d]) for w, d in zip(words.take(pa.array(at)).to_pylist(), depths.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(at)), pa.array(phrases, pa.binary()), pa.array(depths), pa.array(totals)], ["lang", "phrase", "size", "f"])
+            *words, n = (column.to_numpy() for column in batch.columns)
+            new = np.append(True, words[0][1:] != words[0][:-1])
+            for depth in range(2, MOST + 1):
+                new[1:] |= words[depth - 1][1:] != words[depth - 1][:-1]
+                first = np.flatnonzero(new)
+                totals = np.add.reduceat(n, first)
+                passed = totals >= least
+                passed[[0, -1]] = True
+                passed &= words[depth - 1][first] != 0
+                at = first[passed]
+                path = [w[at] if k < depth else np.zeros(len(at), np.int64) for k, w in enumerate(words)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, path), pa.array(totals[passed])], [*HASHES, "f"])
 
     return count
 
 
+def spelt(nodes: DataFrame, words: DataFrame) -> DataFrame:
+    """lang, phrase, size and f of `nodes`, whose hashes are looked up in `words`."""
+    path = nodes.select(*HASHES, "f", F.posexplode(F.filter(F.array(*HASHES), lambda h: h != 0)).alias("at", "hash"))
+    path = path.join(words.select("hash", "lang", F.col("words").cast("string").alias("word")), "hash")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"])
+    return path.groupBy(*HASHES, "f").agg(F.min("lang").alias("lang"), in_order.alias("w")).select("lang", F.array_join("w", " ").alias("phrase"), F.size("w").alias("size"), "f")
+
+
 def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """lang, phrase, size and f of all phrases of up to MOST words that occur `least` times, and lang and n of all words."""
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
     words = word_counts(texts)
     frequent = words.where(F.col("n") >= least)
-    leaves = grouped(suffixes(texts, bitmap(frequent.select("hash"))), frequent)
-    counts = leaves.mapInArrow(node_counter(least), "lang string, phrase binary, size int, f long")
-    counts = counts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    counts = counts.unionAll(frequent.select("lang", "words", F.lit(1), "n"))
-    return stored(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    leaves = grouped(suffixes(texts, bitmap(frequent.select("hash"))), frequent.agg(F.sum("n")).first()[0] or 0)
+    nodes = leaves.mapInArrow(node_counter(least), ", ".join(f"{h} long" for h in HASHES) + ", f long")
+    nodes = nodes.groupBy(*HASHES).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    counts = spelt(nodes, frequent).unionAll(frequent.select("lang", F.col("words").cast("string"), F.lit(1), "n"))
+    return stored(counts, "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def part(words: str, first: Column | int, size: Column | int) -> Column:
