@@ -170,6 +170,15 @@ def test_vector_links_equal_all_pairs(spark):
     assert found == {i: (int(linked[i].sum()) - 1, int(component[i])) for i in range(302)} | {i: (0, i) for i in range(302, len(vectors))}
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 8, 100])
+def test_search_among_splitters_equals_counting_them(spark, n):
+    draw = random.Random(n)
+    splitters = sorted(draw.randint(-50, 50) for _ in range(n))
+    keys = spark.createDataFrame([(k,) for k in range(-55, 56)], "key long")
+    found = keys.select("key", shards.splitters_up_to(F.col("key"), splitters)).collect()
+    assert all(r[1] == sum(s <= r[0] for s in splitters) for r in found)
+
+
 def test_shards_are_even_and_gapless(spark):
     draw = random.Random(6)
     texts = [None, "", *["copied text of one group"] * 900, *[" ".join(prose(draw, draw.randint(1, 60))) for _ in range(900)]]

@@ -7,7 +7,7 @@ begins, so every row's place in the whole order is known without sorting all row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiered_etl.session import stored
@@ -18,6 +18,13 @@ ROWS_PER_RANGE = 1_000_000
 OVERHEAD = 16  # bytes that a row takes besides its text
 
 
+def splitters_up_to(key: Column, splitters: list[int]) -> Column:
+    """How many of the ascending `splitters` are no greater than `key`, by binary search."""
+    known = F.array(*map(F.lit, splitters)).cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(known, found + step - 1) <= key, found + step).otherwise(found))
+
+
 def sharded(documents: DataFrame, shards: int) -> DataFrame:
     """doc_id, size, text_crc32, shard (from 0) and slot (from 0 in each shard) of every document.
 
@@ -30,8 +37,7 @@ def sharded(documents: DataFrame, shards: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id", "key", F.lit("draw")), F.lit(1 << 40)) / (1 << 40)
     sample = rows.where(draw < F.col("size") * max(SAMPLED, 50 * ranges) / total)
     splitters = sample.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0] or []
-    known = F.array(*map(F.lit, splitters)).cast("array<bigint>")
-    ranged = rows.withColumn("range", F.size(F.filter(known, lambda s: s <= F.col("key"))))
+    ranged = rows.withColumn("range", splitters_up_to(F.col("key"), splitters))
     fullness = ranged.groupBy("range").agg(F.greatest(F.ceil(F.sum("size") * ranges / (2 * total)), F.ceil(F.count("*") / (2 * ROWS_PER_RANGE))).alias("parts"))
     parted = ranged.join(fullness, "range").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
