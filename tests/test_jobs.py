@@ -13,11 +13,13 @@ from tiered_etl.plans.jobs import (
     bronze_from_records,
     read_gold,
     read_quarantine,
+    read_reports,
     read_runs,
     read_silver,
     rebuild_gold,
     run_pipeline,
 )
+from tiered_etl.sources.sinks import path_exists
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -122,3 +124,27 @@ def test_leaf_only_overwrite_keeps_partitions_the_rerun_does_not_produce(spark,
                     ["vendor"])
     replaced = sorted((r["batch"], r["vendor"]) for r in read_layer(spark, scratch, schema, ["vendor"]).collect())
     assert replaced == [(D1, "A"), (D2, "A")]
+
+
+def test_one_batch_is_read_from_its_own_files(spark):
+    from tiered_etl.plans.lines import MissingBatchError, read_batch
+    from tiered_etl.trips import TRIP_HEADER
+    # Lines made up for the test.
+    lines = spark.createDataFrame([
+        ("a", 1, TRIP_HEADER, D1), ("a", 2, "t1" + "," * 19, D1), ("a", 3, "", D1), ("a", 4, "short,line\r", D1),
+        ("b", 1, "t2" + "," * 18 + ",2024-01-01", D2)], "file_name string, line_no long, line string, batch_date date")
+    found = {r["line_no"]: (r["trip_id"], r["_corrupt_record"]) for r in read_batch(lines, D1).collect()}
+    assert found == {2: ("t1", None), 4: ("short", "short,line")}
+    assert [r["trip_id"] for r in read_batch(lines, "2024-01-02").collect()] == ["t2"]
+    with pytest.raises(MissingBatchError):
+        read_batch(lines, dt.date(2024, 1, 3))
+
+
+def test_validation_alone_stores_no_silver_or_gold(spark, scratch):
+    layout = Layout(scratch)
+    counters = run_pipeline(spark, bronze_from_records(bronze(spark, _rows())), layout, stages=("validation",), run_id="v")
+    assert {c["ingestion_date"]: (c["valid_rows"], c["invalid_rows"], c["fare_non_negative"]) for c in counters} == {D1: (3, 1, 1), D2: (1, 0, 0)}
+    assert read_quarantine(spark, layout, D1).count() == 1 and read_quarantine(spark, layout, D2).count() == 0
+    assert {(r["batch"], r["valid_rows"]) for r in read_reports(spark, layout).collect()} == {(D1, 3), (D2, 1)}
+    assert not path_exists(spark, layout.silver) and not path_exists(spark, f"{scratch}/gold")
+    assert set(read_runs(spark, layout).first()["outputs"]) == {"quarantine", "validation_report"}

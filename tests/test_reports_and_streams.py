@@ -78,7 +78,7 @@ def test_report_files_are_read_from_runner_folders(spark, scratch):
 
 
 def test_file_stream_keeps_batches_current(spark, scratch):
-    from tiered_etl.plans.jobs import Layout, read_silver
+    from tiered_etl.plans.jobs import Layout, read_quarantine, read_silver
     from tiered_etl.streaming.ingest import current_batches, run_ingest_stream
     from tiered_etl.trips import TRIP_HEADER
     good = ("t{n},CMT,2024-01-01 10:00:00,2024-01-01 10:20:00,2,3.40,-73.9,40.7,-73.8,40.6,Midtown,Uptown,"
@@ -87,6 +87,10 @@ def test_file_stream_keeps_batches_current(spark, scratch):
     os.makedirs(folder)
     layout = Layout(os.path.join(scratch, "lake"))
     checkpoint = os.path.join(scratch, "checkpoint")
+
+    def quarantine_files() -> set[str]:
+        return {os.path.join(at, f) for at, _, names in os.walk(layout.quarantine) for f in names if f.endswith(".parquet")}
+
     # Made-up bronze files arriving in two waves.
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("\n".join([TRIP_HEADER, good.format(n=1), good.format(n=2), "broken,line"]) + "\n")
@@ -94,9 +98,16 @@ def test_file_stream_keeps_batches_current(spark, scratch):
     first = current_batches(spark, layout).first()
     assert (first["records_read"], first["invalid_rows"], first["silver_rows"]) == (3, 1, 2)
     with open(os.path.join(folder, "b.csv"), "w") as f:
-        f.write("\n".join([TRIP_HEADER, good.format(n=3), good.format(n=1)]) + "\n")
+        f.write("\n".join([TRIP_HEADER, good.format(n=3), good.format(n=1), "another,broken,line"]) + "\n")
+    stored_first = quarantine_files()
     run_ingest_stream(spark, os.path.join(scratch, "bronze"), layout, checkpoint)
+    assert stored_first < quarantine_files()  # added to, not written again
+    # As after a stop before the last delivery was marked as done: it is taken in once more.
+    commits = os.path.join(checkpoint, "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
     run_ingest_stream(spark, os.path.join(scratch, "bronze"), layout, checkpoint)
+    assert sorted(r[0] for r in read_quarantine(spark, layout).select("_corrupt_record").collect()) == ["another,broken,line", "broken,line"]
     latest = current_batches(spark, layout).first()
-    assert (latest["records_read"], latest["invalid_rows"], latest["silver_rows"]) == (5, 1, 3)
+    assert (latest["records_read"], latest["invalid_rows"], latest["silver_rows"]) == (6, 2, 3)
     assert read_silver(spark, layout).count() == 3

@@ -14,7 +14,7 @@ persists them once, and runs four phases:
    each replacing the batch's gold folder, partitioned by route date.
 
 Within a phase the batches are independent Spark jobs submitted concurrently.
-Row counts come from Observations on the writes, never from a second pass.
+Row counts are those of the stored files.
 Every run appends one run record (run id, status, step durations, per-batch
 counters and output locations), also when it fails.
 """
@@ -81,6 +81,10 @@ QUARANTINE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [
     StructField(quality.ERRORS, ArrayType(StringType()), True),
     StructField(quality.REASON, StringType(), True),
 ])
+# Folder of the rejected rows that came together; those of a batch run are in number 0.
+DELIVERY = "delivery"
+# Column that tells which bronze rows came with the delivery at hand.
+ARRIVED = "_arrived"
 SILVER_SCHEMA = StructType(list(TRIP_SCHEMA.fields) + [
     StructField("trip_duration_minutes", DoubleType(), True),
     StructField("route_date", DateType(), True),
@@ -167,9 +171,9 @@ def bronze_from_records(records: DataFrame) -> DataFrame:
     return records.withColumn(BATCH_DIR, F.col(BATCH))
 
 
-def bronze_from_lines(lines: DataFrame) -> DataFrame:
-    """Parsed record lines whose batch is the date of their file's batch folder."""
-    return parse_trip_lines(lines, keep=["batch_date"]).withColumnRenamed("batch_date", BATCH_DIR)
+def bronze_from_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed record lines whose batch is the date of their file's batch folder, with the columns `keep` of the lines."""
+    return parse_trip_lines(lines, keep=["batch_date", *keep]).withColumnRenamed("batch_date", BATCH_DIR)
 
 
 def batch_counters(bronze: DataFrame) -> DataFrame:
@@ -189,11 +193,16 @@ def silver_rows_of(bronze: DataFrame) -> DataFrame:
     return enrich(latest_versions(valid_rows(bronze), batch=BATCH_DIR), extra=[BATCH_DIR])
 
 
-def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence) -> dict:
-    """Replace the quarantine of `batches` with their rejected rows; stored rows per batch."""
-    rejected = quality.rejected(bronze, TRIP_RULES)
-    return replace_batches(spark, rejected.select(BATCH_DIR, *QUARANTINE_SCHEMA.fieldNames()),
-                           layout.quarantine, batches, BATCH_DIR)
+def write_quarantine(spark: SparkSession, bronze: DataFrame, layout: Layout, batches: Sequence,
+                     delivery: int | None = None) -> dict:
+    """Replace the quarantine of `batches` with their rejected rows; stored rows per batch.
+
+    With the number of a `delivery`, its rejected rows are added to those of the
+    others; writing the same delivery again replaces only its own.
+    """
+    rejected = quality.rejected(bronze, TRIP_RULES).withColumn(DELIVERY, F.lit(delivery or 0))
+    return replace_batches(spark, rejected.select(BATCH_DIR, *QUARANTINE_SCHEMA.fieldNames(), DELIVERY),
+                           layout.quarantine, batches, BATCH_DIR, [DELIVERY], whole_batch=delivery is None)
 
 
 def write_reports(spark: SparkSession, counters: dict, layout: Layout, batches: Sequence) -> None:
@@ -219,7 +228,8 @@ def read_gold(spark: SparkSession, layout: Layout, table: str, batch=None) -> Da
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
-    return read_layer(spark, layout.quarantine, QUARANTINE_SCHEMA, (), batch)
+    schema = StructType([*QUARANTINE_SCHEMA.fields, StructField(DELIVERY, IntegerType(), True)])
+    return read_layer(spark, layout.quarantine, schema, [DELIVERY], batch).drop(DELIVERY)
 
 
 def read_reports(spark: SparkSession, layout: Layout, batch=None) -> DataFrame:
@@ -266,13 +276,16 @@ def read_runs(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stages: Sequence[str] = (
         "validation", "transformation", "gold"), batches: Sequence | None = None, command: str = "run-pipeline",
-        run_id: str | None = None, earlier_steps: Sequence[tuple[str, float]] = ()) -> list[dict]:
+        run_id: str | None = None, earlier_steps: Sequence[tuple[str, float]] = (),
+        delivery: int | None = None) -> list[dict]:
     """Run the phases over every batch (or `batches`) and return one counter dict per batch.
 
     `stages` selects which outputs are written: "validation" (quarantine and
     report), "transformation" (silver) and "gold".  The parsed bronze is persisted
     once and released at the end; the run record is appended even on failure.
     `earlier_steps` (name, seconds) came before this job and are recorded with it.
+    With the number of a `delivery`, only rows flagged in the column ARRIVED go to
+    the quarantine, beside what earlier deliveries left there.
     """
     run = {"run_id": run_id or uuid.uuid4().hex, "command": command, "status": "running",
            "start_time": time.time() - sum(seconds for _, seconds in earlier_steps), "steps": list(earlier_steps), "batches": [], "outputs": {}}
@@ -298,13 +311,14 @@ def run_pipeline(spark: SparkSession, bronze: DataFrame, layout: Layout, *, stag
 
         if "validation" in stages:
             def validate():
-                writes = [lambda: write_quarantine(spark, cached, layout, chosen),
+                new = cached if delivery is None else cached.filter(ARRIVED)
+                writes = [lambda: write_quarantine(spark, new, layout, chosen, delivery),
                           lambda: write_reports(spark, counters, layout, chosen)]
                 for_each_batch(writes, lambda w: w(), len(writes))
             step("validation", validate)
             run["outputs"].update({"quarantine": layout.quarantine, "validation_report": layout.reports})
         if "transformation" in stages:
-            silver = silver_rows_of(cached)
+            silver = silver_rows_of(cached.drop(ARRIVED))
             for b, n in step("transformation", lambda: write_silver(spark, silver, layout, chosen)).items():
                 results[b]["silver_rows"] = n
             run["outputs"]["silver"] = layout.silver
