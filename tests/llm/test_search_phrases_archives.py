@@ -89,6 +89,12 @@ def test_collocations_equal_counting_every_phrase(spark, monkeypatch, group):
     assert phrases.collocations(documents.limit(0)).count() == 0
 
 
+def test_words_that_name_another_language_stay_apart(spark):
+    rows = [("en", "vin de table")] * 6 + [("de", "ein en suite bad")] * 7 + [(None, "de en")] * 5 + [("en", "und so")] * 5
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    assert set(map(tuple, phrases.collocations(documents, 5, 50).collect())) == collocated(rows, 5, 50)
+
+
 def archived(rows: list[tuple], least_bytes: int) -> list[tuple]:
     found = []
     for page_id, _, html in rows:

@@ -39,8 +39,11 @@ def pieces_of(text: str) -> list[list[bytes]]:
 
 
 def keyed(lang: str, words: list[bytes]) -> np.ndarray:
-    """A hash for each word that depends on the language too."""
-    return mixed(word_hashes(words) + word_hashes([lang.encode()]))
+    """A hash for each word that depends on the language too.
+
+    The language's hash is mixed first, so that "de" in an English text differs from "en" in a German one.
+    """
+    return mixed(word_hashes(words) + mixed(word_hashes([lang.encode()])))
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
