@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tiered_etl.plans.profiles import kept_across_batches
 from tiered_etl.functions.times import utc_date
 from tiered_etl.streaming.changes import read_gold, run_gold_stream
 from tiered_etl.streaming.silence import read_alerts, run_silence_stream
+from tiered_etl.streaming.state import FEWEST_PARTITIONS, state_partitions
 from tiered_etl.trips import PICKUP
 
 DAYS = [dt.date(2024, 1, d) for d in (1, 2, 3)]
@@ -48,6 +50,19 @@ def test_gold_follows_every_delivery(spark, scratch):
             assert len(counts) == 4 and {c[1] for c in counts} == {len(kept)}
 
 
+def test_state_is_divided_by_the_size_of_the_input(spark, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    deliveries(spark)[0].coalesce(1).write.parquet(f"{scratch}/source")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_gold_stream(spark, f"{scratch}/source", f"{scratch}/gold", f"{scratch}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([f for f in os.listdir(f"{scratch}/checkpoint/state/0") if f.isdigit()]) == FEWEST_PARTITIONS
+    assert state_partitions(10 << 30) == 640
+
+
 def test_alerts_are_raised_once_and_without_a_return(spark, scratch):
     signs = [[("A", at(1, 1)), ("A", at(1, 7)), ("B", at(1, 2)), ("B", at(1, 12)), (None, at(1, 3))],
              [("B", at(2, 1)), ("A", at(1, 9)), ("B", at(2, 6))],  # the second comes a day late and doesn't count

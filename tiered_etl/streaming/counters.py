@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiered_etl.operators import quality
+from tiered_etl.streaming.state import state_sized_for
 from tiered_etl.trips import BATCH, BRONZE_SCHEMA, CHECK_NAMES, TRIP_RULES
 
 COUNTER_COLUMNS = [BATCH, "valid_rows", "invalid_rows", *CHECK_NAMES]
@@ -39,8 +40,9 @@ def run_counter_stream(spark: SparkSession, source: str, output: str, checkpoint
     def publish(table: DataFrame, epoch_id: int) -> None:
         table.coalesce(1).write.mode("overwrite").parquet(output)
 
-    query = (counters.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_sized_for(spark, source):
+        query = (counters.writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 

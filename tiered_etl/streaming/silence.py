@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered_etl.functions.times import utc_date
+from tiered_etl.streaming.state import state_sized_for
 from tiered_etl.trips import BATCH, BRONZE_SCHEMA, PICKUP
 
 SILENT_HOURS = 6
@@ -29,8 +30,9 @@ def silences(rows: DataFrame, hours: int = SILENT_HOURS, disorder: str = "0 seco
 def run_silence_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
     """Append the alerts that the rows now in `source` give rise to; each is written once, also after a restart."""
     rows = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
-    query = (silences(rows).writeStream.outputMode("append").format("parquet").option("path", output)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_sized_for(spark, source):
+        query = (silences(rows).writeStream.outputMode("append").format("parquet").option("path", output)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
