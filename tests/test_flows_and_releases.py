@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import at, data_root
 from tiered_etl.plans.breaks import period_starts, revenue_periods, vendor_revenue_breaks
 from tiered_etl.plans.flows import importance_of_zones, shareable_pairs, zone_importance
 from tiered_etl.plans.profiles import kept_across_batches, multi_batch_vendor_revenue
-from tiered_etl.plans.release import AXES, PLACES, anonymous_trip_release, hidden_in_groups
+from tiered_etl.plans.release import AXES, PLACES, anonymous_trip_release, hidden_in_groups, with_group_ranges
 from tiered_etl.sources.tables import trip_records
 
 
@@ -182,3 +184,16 @@ def test_small_tables_are_not_released(spark):
 def test_delivered_trips_are_hidden(spark):
     root = os.path.join(data_root(), "odd")
     check_release(kept_across_batches(trip_records(spark, root)).collect(), anonymous_trip_release(spark, root).collect())
+
+
+def test_many_small_groups_take_little_time():
+    rng = np.random.default_rng(5)
+    part = pd.DataFrame(rng.random((40_000, 5)), columns=AXES).assign(placed=True, trips=1)
+    started = time.process_time()
+    found = with_group_ranges(part, 10)
+    assert time.process_time() - started < 6
+    assert len(found) == len(part) and found.group_trips.between(10, 19).all()
+    for axis in AXES:
+        assert (found[axis].between(found[f"{axis}_from"], found[f"{axis}_to"])).all()
+    groups = found.groupby([f"{axis}_{end}" for axis in AXES for end in ("from", "to")])
+    assert (groups.group_trips.first() == groups.size()).all()

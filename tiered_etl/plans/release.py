@@ -32,6 +32,9 @@ def small_groups(points: np.ndarray, trips: np.ndarray, least: int) -> list[np.n
     groups, waiting = [], [np.arange(len(points))] if trips.sum() >= least else []
     while waiting:
         rows = waiting.pop()
+        if trips[rows].sum() < 2 * least:  # no cut leaves enough on both sides
+            groups.append(rows)
+            continue
         for axis in np.argsort(-np.ptp(points[rows], axis=0) / scale, kind="stable"):
             ordered = rows[np.argsort(points[rows, axis], kind="stable")]
             below = np.cumsum(trips[ordered])
@@ -46,6 +49,19 @@ def small_groups(points: np.ndarray, trips: np.ndarray, least: int) -> list[np.n
     return groups
 
 
+def with_group_ranges(part: pd.DataFrame, least: int) -> pd.DataFrame:
+    """The points of `part` with the ranges and the number of trips of their group."""
+    values, counts = part[AXES].to_numpy("float64"), part["trips"].to_numpy()
+    groups = small_groups(values, counts, least)
+    if not groups:
+        return pd.DataFrame(columns=["placed", *AXES, *RANGES, "group_trips"])
+    rows, sizes = np.concatenate(groups), np.array([len(g) for g in groups])
+    starts = np.cumsum(sizes) - sizes
+    ends = {"from": np.minimum.reduceat(values[rows], starts), "to": np.maximum.reduceat(values[rows], starts)}
+    ranges = {f"{axis}_{end}": np.repeat(ends[end][:, i], sizes) for i, axis in enumerate(AXES) for end in ends}
+    return part.iloc[rows][["placed", *AXES]].assign(**ranges, group_trips=np.repeat(np.add.reduceat(counts[rows], starts), sizes))
+
+
 def in_parts(points: DataFrame, most: int) -> DataFrame:
     """`points` with their `part` halved until none holds more than `most` of them.
 
@@ -90,19 +106,8 @@ def hidden_in_groups(trips: DataFrame, least: int = LEAST_TRIPS, most: int = POI
     located = stored(located, "located-trips")
     points = stored(located.groupBy("placed", *AXES).agg(F.count(F.lit(1)).alias("trips")).withColumn("part", F.when(F.col("placed"), "p").otherwise("t")), "points")
 
-    def grouped(part: pd.DataFrame) -> pd.DataFrame:
-        values, counts = part[AXES].to_numpy("float64"), part["trips"].to_numpy()
-        found = []
-        for rows in small_groups(values, counts, least):
-            group = part.iloc[rows][["placed", *AXES]].copy()
-            for i, axis in enumerate(AXES):
-                group[f"{axis}_from"], group[f"{axis}_to"] = values[rows, i].min(), values[rows, i].max()
-            group["group_trips"] = counts[rows].sum()
-            found.append(group)
-        return pd.concat(found) if found else pd.DataFrame(columns=["placed", *AXES, *RANGES, "group_trips"])
-
     columns = ", ".join(f"{c} double" for c in [*AXES, *RANGES])
-    groups = in_parts(points, max(most, 20 * least)).groupBy("part").applyInPandas(grouped, f"placed boolean, {columns}, group_trips bigint")
+    groups = in_parts(points, max(most, 20 * least)).groupBy("part").applyInPandas(lambda part: with_group_ranges(part, least), f"placed boolean, {columns}, group_trips bigint")
     ranges = [F.when(F.col("placed"), F.col(c)).alias(c) for c in RANGES[2:]]
     return located.join(groups, ["placed", *AXES]).select(
         F.timestamp_micros(F.col("moment_from").cast("bigint")).alias("pickup_from"),
