@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from helpers import at, bronze
 from tiered_etl.plans.jobs import (
@@ -19,7 +20,7 @@ from tiered_etl.plans.jobs import (
     rebuild_gold,
     run_pipeline,
 )
-from tiered_etl.sources.sinks import path_exists
+from tiered_etl.sources.sinks import path_exists, read_layer, replace_batches
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -148,3 +149,18 @@ def test_validation_alone_stores_no_silver_or_gold(spark, scratch):
     assert {(r["batch"], r["valid_rows"]) for r in read_reports(spark, layout).collect()} == {(D1, 3), (D2, 1)}
     assert not path_exists(spark, layout.silver) and not path_exists(spark, f"{scratch}/gold")
     assert set(read_runs(spark, layout).first()["outputs"]) == {"quarantine", "validation_report"}
+
+
+def test_one_batch_is_replaced_and_read_without_the_others(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    schema = StructType([StructField("n", IntegerType()), StructField("place", StringType())])
+
+    def write(rows, batches):
+        return replace_batches(spark, spark.createDataFrame(rows, "n int, place string, batch date"), f"{scratch}/layer", batches, "batch", ["place"])
+
+    assert write([(1, "a", days[0]), (2, "b", days[0]), (3, "a", days[1])], days) == dict(zip(days, (2, 1, 0)))
+    assert write([(4, "", days[0]), (5, "a", days[1])], days[:1]) == {days[0]: 1}
+    assert write([], days[2:]) == {days[2]: 0}
+    found = read_layer(spark, f"{scratch}/layer", schema, ["place"], [days[0], days[2]])
+    assert [tuple(r) for r in found.select("n", "place", "batch").collect()] == [(4, "", days[0])]
+    assert [r.n for r in read_layer(spark, f"{scratch}/layer", schema, ["place"]).orderBy("n").collect()] == [3, 4]
